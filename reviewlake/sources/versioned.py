@@ -1,0 +1,38 @@
+"""Keyed Parquet tables updated by merge, one immutable version per update.
+
+Each update appends a new ``version=<n>`` partition holding the whole current
+table; readers take the highest version.  Writing a new version never touches
+the files a reader of the previous version may be scanning, a failed write
+leaves the previous version current, and re-running an update with the same
+input produces an identical new version (merges here are idempotent).  Old
+versions stay until an operator removes them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    try:
+        row = spark.read.parquet(path).agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    v = current_version(spark, path)
+    if v is None:
+        return None
+    return spark.read.parquet(path).where(F.col("version") == v).drop("version")
+
+
+def write_next(df: DataFrame, path: str) -> int:
+    """Append ``df`` as the next version and return its number."""
+    v = current_version(df.sparkSession, path)
+    nxt = 0 if v is None else v + 1
+    df.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(path)
+    return nxt
