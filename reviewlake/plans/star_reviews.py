@@ -154,3 +154,22 @@ def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
 def _count(c: str):
     """A count column from an outer join, 0 where the join found nothing."""
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+
+# Reference SQL (DuckDB dialect) over the raw capture table, for tests.
+NEXT_PAGE_URLS_SQL = r"""
+WITH last AS (
+  SELECT company, page_no AS last_page_no, url AS last_url,
+         row_number() OVER (PARTITION BY company ORDER BY page_no DESC, capture_seq DESC) AS rn
+  FROM star_review_pages WHERE status = 200
+)
+SELECT company, last_page_no, last_url,
+  CASE WHEN regexp_matches(last_url, 'start=[0-9]') THEN
+         regexp_extract(last_url, '^(.*?start=)([0-9]+)(.*)$', 1)
+         || CAST(CAST(regexp_extract(last_url, '^(.*?start=)([0-9]+)(.*)$', 2) AS HUGEINT) + 20 AS VARCHAR)
+         || regexp_extract(last_url, '^(.*?start=)([0-9]+)(.*)$', 3)
+       WHEN contains(last_url, 'start=') THEN NULL
+       WHEN contains(last_url, '?') THEN last_url || '&start=20'
+       ELSE last_url || '?start=20' END AS next_url
+FROM last WHERE rn = 1
+"""

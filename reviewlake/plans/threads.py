@@ -200,3 +200,15 @@ def merge_thread_items(spark: SparkSession, table: str, increment_rows: DataFram
     merged = upsert_of(items, seen)
     versioned.write_next(seen, table + "_seen")
     return versioned.write_next(merged, table)
+
+
+# Reference SQL (DuckDB dialect) over the raw capture table, for tests.
+THREAD_ENDPOINTS_SQL = """
+SELECT thread_url,
+       CASE WHEN suffix(thread_url, '.json') THEN thread_url
+            ELSE regexp_replace(thread_url, '/+$', '') || '.json' END AS endpoint,
+       count(*) AS captures,
+       count(*) FILTER (WHERE status = 200) AS ok_captures
+FROM thread_captures
+GROUP BY thread_url
+"""

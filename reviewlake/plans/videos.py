@@ -307,3 +307,22 @@ def top_liked_comments(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return ranked.select(
         "video_id", F.col("rank").cast("int"), "page_no", "pos", "likes", "author", "full_text"
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+CURATION_COVERAGE_SQL = """
+WITH l AS (SELECT video_id, count(*) AS list_lines FROM approved_videos GROUP BY video_id),
+c AS (
+  SELECT video_id, count(*) AS captures,
+         count(*) FILTER (WHERE status = 200 AND payload IS NOT NULL AND json_valid(payload)) AS ok_captures,
+         count(DISTINCT page_no) AS pages
+  FROM video_comment_pages GROUP BY video_id
+)
+SELECT coalesce(l.video_id, c.video_id) AS video_id,
+       l.video_id IS NOT NULL AS listed,
+       CAST(coalesce(list_lines, 0) AS BIGINT) AS list_lines,
+       CAST(coalesce(captures, 0) AS BIGINT) AS captures,
+       CAST(coalesce(ok_captures, 0) AS BIGINT) AS ok_captures,
+       CAST(coalesce(pages, 0) AS BIGINT) AS pages
+FROM l FULL OUTER JOIN c ON l.video_id = c.video_id
+"""
