@@ -9,6 +9,7 @@ limit before the shuffle.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,23 @@ def tune(spark: SparkSession) -> SparkSession:
     for key, value in SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    _python_path_for_workers(spark)
     return spark
 
 
+def _python_path_for_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it.
+
+    Clusters normally install the package on every node; this covers a
+    package used from a source checkout on a shared path.
+    """
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if home not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([home, *paths])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
