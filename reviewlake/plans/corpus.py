@@ -113,17 +113,8 @@ def answer_part(answers: DataFrame) -> DataFrame:
     )
 
 
-def corpus_of(threads, videos, pros_cons, stars, answers) -> DataFrame:
-    parts = [
-        thread_part(threads),
-        video_part(videos),
-        pros_cons_part(pros_cons),
-        star_part(stars),
-        answer_part(answers),
-    ]
-    unified = parts[0]
-    for p in parts[1:]:
-        unified = unified.unionByName(p)
+def finish(unified: DataFrame) -> DataFrame:
+    """Sentinel strings to NULL and the corpus column types."""
     return unified.select(
         "review_id",
         "source",
@@ -137,18 +128,50 @@ def corpus_of(threads, videos, pros_cons, stars, answers) -> DataFrame:
     )
 
 
-def review_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """All five extracted sources in one typed review table."""
+REVIEW_SOURCES = [
+    "thread_captures", "video_comment_pages", "pros_cons_pages", "star_review_pages", "answer_pages",
+]
+
+
+def source_part(table: str, captures: DataFrame, approved: DataFrame | None = None) -> DataFrame:
+    """Corpus rows contributed by one capture table (thread captures may also be
+    given as already flattened thread rows)."""
     from reviewlake.plans import answers, pros_cons, star_reviews, threads, videos
+    from reviewlake.sources import threads as th
+
+    if table == "thread_captures":
+        rows = captures if "type" in captures.columns else th.thread_rows_from(th.walk_captures(captures))
+        return finish(thread_part(threads.upsert_from_rows(rows)))
+    if table == "video_comment_pages":
+        return finish(video_part(videos.collect_comments(captures, approved)))
+    if table == "pros_cons_pages":
+        return finish(pros_cons_part(pros_cons.extract_reviews(captures)))
+    if table == "star_review_pages":
+        return finish(star_part(star_reviews.extract_reviews(captures)))
+    if table == "answer_pages":
+        return finish(answer_part(answers.extract_answers(captures)))
+    raise ValueError(table)
+
+
+def corpus_from(tables: dict) -> DataFrame:
+    """The corpus over capture DataFrames keyed by table name (plus ``approved_videos``)."""
+    parts = [source_part(t, tables[t], tables.get("approved_videos")) for t in REVIEW_SOURCES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
+
+def review_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """All five extracted sources in one typed review table."""
     tune(spark)
-    return corpus_of(
-        threads.thread_upsert(spark, root),
-        videos.video_comments(spark, root),
-        pros_cons.pros_cons_reviews(spark, root),
-        star_reviews.star_reviews(spark, root),
-        answers.answer_rows(spark, root),
-    )
+    names = [*REVIEW_SOURCES, "approved_videos"]
+    return corpus_from({t: read_table(spark, root, t) for t in names})
+
+
+def write_corpus(corpus: DataFrame, path: str) -> None:
+    """Write the corpus as a Parquet table partitioned by source."""
+    corpus.write.mode("overwrite").partitionBy("source").parquet(path)
 
 
 def clean_of(corpus: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -185,3 +208,13 @@ def tokens_of(clean: DataFrame, lemmas: DataFrame) -> DataFrame:
 def review_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens per cleaned review after stop-word removal and lemma mapping."""
     return tokens_of(clean_corpus(spark, root), read_table(spark, root, "lemmas"))
+
+
+def upsert_corpus(spark: SparkSession, table: str, tables: dict) -> dict:
+    """Merge the corpus over the given captures into the keyed table at ``table``
+    (by ``review_id``); returns inserted / updated / deleted counts."""
+    from reviewlake.session import cut_lineage
+    from reviewlake.sources.versioned import merge_by_key
+
+    tune(spark)
+    return merge_by_key(spark, table, cut_lineage(corpus_from(tables)), ["review_id"])

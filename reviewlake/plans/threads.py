@@ -174,13 +174,18 @@ def upsert_of(items: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def thread_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per post and per comment, from the latest capture holding it."""
-    items = _items(thread_rows(spark, root))
+def upsert_from_rows(rows: DataFrame) -> DataFrame:
+    """Latest row per (type, item_id) over flattened thread rows."""
+    items = _items(rows)
     seen = items.select("type", "item_id", "capture_seq").distinct()
     return upsert_of(items, seen).select(*UPSERT_COLUMNS, "captures_seen")
 
 
+def thread_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per post and per comment, from the latest capture holding it."""
+    return upsert_from_rows(thread_rows(spark, root))
+
+
 def merge_thread_items(spark: SparkSession, table: str, increment_rows: DataFrame) -> int:
     """Merge flattened rows of new captures into the keyed item table at ``table``.
 

@@ -36,3 +36,33 @@ def write_next(df: DataFrame, path: str) -> int:
     nxt = 0 if v is None else v + 1
     df.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(path)
     return nxt
+
+
+def merge_by_key(spark: SparkSession, path: str, new: DataFrame, key: list[str]) -> dict:
+    """Make ``new`` the current content of the keyed table at ``path``.
+
+    Rows are compared by key and a digest of all their values: new keys are
+    inserted, changed rows replaced, keys no longer present removed.  When
+    nothing differs no version is written, so re-running an update changes
+    nothing.  Returns the counts and the current version.
+    """
+    old = read_current(spark, path)
+    if old is None:
+        version = write_next(new, path)
+        return {"version": version, "inserted": new.count(), "updated": 0, "deleted": 0}
+
+    def digest(df):
+        return df.select(*key, F.sha2(F.to_json(F.struct(*[c for c in df.columns if c not in key])), 256).alias("_d"))
+
+    a, b = digest(new).alias("a"), digest(old).alias("b")
+    diff = a.join(b, key, "full").agg(
+        F.count_if(F.col("b._d").isNull()).alias("inserted"),
+        F.count_if(F.col("a._d").isNull()).alias("deleted"),
+        F.count_if(F.col("a._d").isNotNull() & F.col("b._d").isNotNull() & (F.col("a._d") != F.col("b._d"))).alias(
+            "updated"
+        ),
+    ).first()
+    stats = {k: int(diff[k]) for k in ("inserted", "updated", "deleted")}
+    if sum(stats.values()) == 0:
+        return {"version": current_version(spark, path), **stats}
+    return {"version": write_next(new, path), **stats}
