@@ -54,11 +54,20 @@ ANSWER_DATE = "a.answer_timestamp"
 IMAGE_WITH_ALT = "img[alt]"
 
 
-def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns)
+_PANDAS_TYPES = {"int": "Int32", "bigint": "Int64", "boolean": "boolean", "double": "Float64"}
 
 
-def _batches(batches: Iterator[pd.DataFrame], per_page, columns, keep):
+def typed_frame(rows: list[dict], types: dict[str, str]) -> pd.DataFrame:
+    """Rows as a frame with nullable column types, so columns that are missing on
+    every row of a batch still convert to the declared Arrow types."""
+    cols = {}
+    for name, kind in types.items():
+        values = [r.get(name) for r in rows]
+        cols[name] = pd.Series(values, dtype=_PANDAS_TYPES.get(kind, object))
+    return pd.DataFrame(cols)
+
+
+def _batches(batches: Iterator[pd.DataFrame], per_page, types, keep):
     out: list[dict] = []
     for pdf in batches:
         for rec in pdf.to_dict("records"):
@@ -66,19 +75,20 @@ def _batches(batches: Iterator[pd.DataFrame], per_page, columns, keep):
                 row.update({k: rec[k] for k in keep})
                 out.append(row)
             if len(out) >= 2048:
-                yield _frame(out, columns + keep)
+                yield typed_frame(out, types)
                 out = []
     if out:
-        yield _frame(out, columns + keep)
+        yield typed_frame(out, types)
 
 
 def _run(pages: DataFrame, per_page, columns, schema, keep) -> DataFrame:
     """Apply ``per_page`` to each page; ``keep`` columns are passed through."""
     keep = [k for k in keep if k != "capture_seq"]
-    types = dict(pages.dtypes)
-    full_schema = schema + "".join(f", {k} {types[k]}" for k in keep)
+    dtypes = dict(pages.dtypes)
+    full_schema = schema + "".join(f", {k} {dtypes[k]}" for k in keep)
+    types = {f.strip().split(" ")[0]: f.strip().split(" ")[1] for f in full_schema.split(",")}
     return pages.select("capture_seq", "html", *keep).mapInPandas(
-        lambda it: _batches(it, per_page, columns, keep), full_schema
+        lambda it: _batches(it, per_page, types, keep), full_schema
     )
 
 

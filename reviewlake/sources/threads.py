@@ -41,7 +41,8 @@ WALK_SCHEMA = (
     "comment_author string, comment_body string, comment_score bigint, "
     "is_submitter boolean, parent_id string, permalink_path string, url string"
 )
-_COLUMNS = [f.strip().split(" ")[0] for f in WALK_SCHEMA.split(",")]
+_TYPES = {f.strip().split(" ")[0]: f.strip().split(" ")[1] for f in WALK_SCHEMA.split(",")}
+_COLUMNS = list(_TYPES)
 
 _ABSENT = object()
 
@@ -164,10 +165,16 @@ def _walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for seq, payload in zip(pdf["capture_seq"], pdf["payload"]):
             chunk.extend(walk_thread(int(seq), payload))
             if len(chunk) >= 4096:
-                yield pd.DataFrame(chunk, columns=_COLUMNS)
+                yield _typed(chunk)
                 chunk = []
     if chunk:
-        yield pd.DataFrame(chunk, columns=_COLUMNS)
+        yield _typed(chunk)
+
+
+def _typed(chunk: list[tuple]) -> pd.DataFrame:
+    from reviewlake.sources.pages import typed_frame
+
+    return typed_frame([dict(zip(_COLUMNS, row)) for row in chunk], _TYPES)
 
 
 ROW_COLUMNS = [
