@@ -1,0 +1,87 @@
+"""Subword ids and attention masks per review: the data side of the transformer model.
+
+The WordPiece vocabulary is learnt from word frequencies that Spark counts over
+the training reviews.  Only the ``top_words`` most frequent words and their
+counts (a bounded table) reach the driver, where the installed ``tokenizers``
+trainer builds the vocabulary.  The serialised tokenizer is broadcast, and every
+review is encoded in full inside ``mapInPandas``.  Long reviews become several
+fixed-length windows (``chunk`` 0, 1, ...), so no text is cut off.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlake.plans.models import model_base
+
+MAX_LEN = 128
+VOCAB_SIZE = 8000
+TOP_WORDS = 20000
+SPECIAL = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
+
+OUTPUT_SCHEMA = "review_id string, chunk int, input_ids array<int>, attention_mask array<int>, pieces int"
+
+
+def train_tokenizer(word_counts: list[tuple[str, int]], vocab_size: int = VOCAB_SIZE) -> str:
+    """A WordPiece tokenizer (JSON) trained from ``(word, count)`` pairs."""
+    from tokenizers import Tokenizer, models, pre_tokenizers, trainers
+
+    tok = Tokenizer(models.WordPiece(unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    trainer = trainers.WordPieceTrainer(vocab_size=vocab_size, special_tokens=SPECIAL)
+
+    def lines():
+        for word, count in word_counts:
+            yield " ".join([word] * min(count, 64))
+
+    tok.train_from_iterator(lines(), trainer=trainer, length=len(word_counts))
+    return tok.to_str()
+
+
+def encode_texts(tokenizer_json: str, max_len: int = MAX_LEN):
+    """The per-batch encoder: every text split into windows of ``max_len`` ids
+    ([CLS] pieces [SEP], padded with [PAD])."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_str(tokenizer_json)
+        cls, sep, pad = (tok.token_to_id(t) for t in ("[CLS]", "[SEP]", "[PAD]"))
+        width = max_len - 2
+        for pdf in batches:
+            rows = []
+            texts = pdf["clean_text"].fillna("").tolist()
+            for rid, enc in zip(pdf["review_id"], tok.encode_batch(texts, add_special_tokens=False)):
+                ids = enc.ids
+                for chunk, start in enumerate(range(0, max(len(ids), 1), width)):
+                    piece = ids[start:start + width]
+                    body = [cls, *piece, sep]
+                    rows.append(
+                        (rid, chunk, body + [pad] * (max_len - len(body)),
+                         [1] * len(body) + [0] * (max_len - len(body)), len(piece))
+                    )
+            yield pd.DataFrame(rows, columns=["review_id", "chunk", "input_ids", "attention_mask", "pieces"])
+
+    return encode
+
+
+def subword_encoding_of(base: DataFrame, top_words: int = TOP_WORDS, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    words = (
+        base.where(F.col("split") == "train")
+        .select(F.explode(F.split("clean_text", " ")).alias("w"))
+        .where(F.col("w") != "")
+        .groupBy("w")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    top = [(r.w, r.n) for r in words.orderBy(F.desc("n"), "w").limit(top_words).collect()]
+    tokenizer_json = train_tokenizer(top, vocab_size)
+    return base.select("review_id", "clean_text").mapInPandas(encode_texts(tokenizer_json), OUTPUT_SCHEMA)
+
+
+def subword_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """WordPiece ids and attention masks per review, in windows of 128."""
+    return subword_encoding_of(model_base(spark, root))
