@@ -189,20 +189,16 @@ def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def tokens_of(clean: DataFrame, lemmas: DataFrame) -> DataFrame:
     """``review_id, tokens``: words without edge punctuation and stop words, each
-    mapped through the lemma table, in text order; empty array when none."""
-    toks = clean.select("review_id", F.posexplode(tx.tokens(F.col("clean_text"))).alias("i", "t"))
-    toks = toks.where(~F.col("t").isin(tx.STOP_WORDS))
+    mapped through the lemma table, in text order; empty array when none.  One
+    pass: a review without tokens keeps a NULL row, so nothing is joined back."""
+    toks = clean.select("review_id", F.posexplode_outer(tx.tokens(F.col("clean_text"))).alias("i", "t"))
+    toks = toks.withColumn("t", F.when(~F.col("t").isin(tx.STOP_WORDS), F.col("t")))
     lemma = small_side(lemmas.select(F.col("term").alias("t"), "lemma"), LOOKUP_MAX_ROWS)
     mapped = toks.join(lemma, "t", "left").select(
-        "review_id", F.struct("i", F.coalesce("lemma", "t").alias("w")).alias("e")
+        "review_id", F.when(F.col("t").isNotNull(), F.struct("i", F.coalesce("lemma", "t").alias("w"))).alias("e")
     )
     lists = mapped.groupBy("review_id").agg(F.array_sort(F.collect_list("e")).alias("es"))
-    return clean.select("review_id").join(lists, "review_id", "left").select(
-        "review_id",
-        F.coalesce(F.transform("es", lambda e: e["w"]), F.array().cast("array<string>")).alias(
-            "tokens"
-        ),
-    )
+    return lists.select("review_id", F.transform("es", lambda e: e["w"]).alias("tokens"))
 
 
 def review_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions import text as tx
 from reviewlake.operators.ordering import top_n_per_group
 from reviewlake.plans import corpus as cp
-from reviewlake.session import small_side
+from reviewlake.session import cut_lineage, small_side
 from reviewlake.sources.tables import read_table
 
 # Groups whose estimated author count is below this are counted exactly.
@@ -31,7 +31,7 @@ def author_activity(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct authors per source and company (HyperLogLog++, 1% error);
     groups with a small estimate are counted exactly, which costs little."""
-    rows = cp.review_corpus(spark, root).where(F.col("author").isNotNull())
+    rows = cut_lineage(cp.review_corpus(spark, root).where(F.col("author").isNotNull()))
     est = rows.groupBy("source", "company").agg(
         F.approx_count_distinct("author", 0.01).alias("est"), F.count(F.lit(1)).alias("reviews")
     )
@@ -82,8 +82,8 @@ def frequent_terms_approx(spark: SparkSession, root: str) -> DataFrame:
     the total is brought to the driver to set the threshold.
     """
     toks = cp.tokens_of(cp.clean_corpus(spark, root), read_table(spark, root, "lemmas"))
-    counts = toks.select(F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("occurrences")
+    counts = cut_lineage(
+        toks.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     )
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") > F.lit(FREQUENT_SHARE * total))

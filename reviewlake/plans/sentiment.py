@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions import text as tx
 from reviewlake.operators.ordering import top_n_per_group
 from reviewlake.plans import corpus as cp
-from reviewlake.session import small_side, tune
+from reviewlake.session import cut_lineage, small_side, tune
 from reviewlake.sources.tables import LOOKUP_MAX_ROWS, read_table
 
 ALPHA = 15.0
@@ -29,7 +29,8 @@ LABELS = ["negative", "neutral", "positive"]
 
 
 def token_windows(clean: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """One row per token with its three predecessors (``p1`` nearest)."""
+    """One row per token with its three predecessors (``p1`` nearest); a review
+    without tokens keeps one row with a NULL token."""
     t = F.col("_t")
 
     def shifted(k):
@@ -37,12 +38,14 @@ def token_windows(clean: DataFrame, keep: list[str] = ()) -> DataFrame:
 
     z = F.arrays_zip(t.alias("tok"), shifted(1).alias("p1"), shifted(2).alias("p2"), shifted(3).alias("p3"))
     base = clean.select("review_id", *keep, tx.tokens(F.col("clean_text")).alias("_t"))
-    return base.select("review_id", *keep, F.explode(z).alias("z")).select(
+    return base.select("review_id", *keep, F.explode_outer(z).alias("z")).select(
         "review_id", *keep, "z.tok", "z.p1", "z.p2", "z.p3"
     )
 
 
-def scored_tokens(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+def scored_tokens(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Every token row (see :func:`token_windows`) with its ``score``: NULL unless
+    the token is a lexicon term with a valence."""
     lex = small_side(
         lexicon.where(F.col("valence").isNotNull()).select(F.col("term").alias("tok"), "valence"),
         LOOKUP_MAX_ROWS,
@@ -53,7 +56,7 @@ def scored_tokens(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame) ->
         LOOKUP_MAX_ROWS,
     )
     neg = small_side(mods.where(F.col("kind") == "negator").select("term", "weight"), LOOKUP_MAX_ROWS)
-    t = token_windows(clean).join(lex, "tok")
+    t = token_windows(clean, keep).join(lex, "tok", "left")
     t = t.join(inten, "p1", "left")
     for k in (1, 2, 3):
         t = t.join(
@@ -68,21 +71,23 @@ def scored_tokens(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame) ->
     )
     negator = F.coalesce("w_neg1", "w_neg2", "w_neg3")
     return t.select(
-        "review_id", F.when(negator.isNull(), boosted).otherwise(boosted * negator).alias("score")
+        "review_id", *keep, F.when(negator.isNull(), boosted).otherwise(boosted * negator).alias("score")
     )
 
 
 def valence_of(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keep: list[str] = ()) -> DataFrame:
-    per = scored_tokens(clean, lexicon, modifiers).groupBy("review_id").agg(
-        F.sum("score").alias("s"), F.count(F.lit(1)).alias("m")
+    """One pass: token rows are scored and summed per review; the review's other
+    columns ride along, so the cleaned rows are read once."""
+    per = scored_tokens(clean, lexicon, modifiers, keep).groupBy("review_id").agg(
+        *[F.first(k).alias(k) for k in keep], F.sum("score").alias("s"), F.count("score").alias("m")
     )
     s = F.coalesce("s", F.lit(0.0))
-    return clean.select("review_id", *keep).join(per, "review_id", "left").select(
+    return per.select(
         "review_id",
         *keep,
         s.alias("valence_sum"),
         (s / F.sqrt(s * s + F.lit(ALPHA))).alias("compound"),
-        F.coalesce("m", F.lit(0)).cast("bigint").alias("matched"),
+        F.col("m").cast("bigint").alias("matched"),
     )
 
 
@@ -110,15 +115,13 @@ def polarity_scores(spark: SparkSession, root: str) -> DataFrame:
         ),
         LOOKUP_MAX_ROWS,
     )
-    toks = clean.select("review_id", F.explode(tx.tokens(F.col("clean_text"))).alias("tok"))
-    per = toks.join(lex, "tok").groupBy("review_id").agg(
+    toks = clean.select("review_id", F.explode_outer(tx.tokens(F.col("clean_text"))).alias("tok"))
+    per = toks.join(lex, "tok", "left").groupBy("review_id").agg(
         F.avg("polarity").alias("polarity"),
         F.avg("subjectivity").alias("subjectivity"),
-        F.count(F.lit(1)).alias("matched"),
-    )
-    return clean.select("review_id").join(per, "review_id", "left").select(
-        "review_id", "polarity", "subjectivity", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched")
+        F.count("polarity").cast("bigint").alias("matched"),
     )
+    return per
 
 
 def label(score):
@@ -284,23 +287,24 @@ def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
         lexicon.where(F.col("valence").isNotNull()).select(F.col("term").alias("tok")).distinct(),
         LOOKUP_MAX_ROWS,
     )
-    toks = clean.select("review_id", "source", F.explode(tx.tokens(F.col("clean_text"))).alias("tok"))
-    matched = toks.join(lex, "tok").groupBy("review_id").agg(F.count(F.lit(1)).alias("m"))
-    per_review = clean.select(
-        "review_id", "source", F.size(tx.tokens(F.col("clean_text"))).alias("n")
-    ).join(matched, "review_id", "left")
+    toks = clean.select("review_id", "source", F.explode_outer(tx.tokens(F.col("clean_text"))).alias("tok"))
+    per_review = (
+        toks.join(lex.withColumn("_hit", F.lit(1)), "tok", "left")
+        .groupBy("review_id")
+        .agg(F.first("source").alias("source"), F.count("tok").alias("n"), F.count("_hit").alias("m"))
+    )
     return per_review.groupBy("source").agg(
         F.sum("n").cast("bigint").alias("tokens"),
-        F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("matched"),
-        F.try_divide(F.coalesce(F.sum("m"), F.lit(0)), F.sum("n")).cast("double").alias("match_share"),
-        F.count_if(F.col("m").isNull()).alias("unscored_reviews"),
+        F.sum("m").cast("bigint").alias("matched"),
+        F.try_divide(F.sum("m"), F.sum("n")).cast("double").alias("match_share"),
+        F.count_if(F.col("m") == 0).alias("unscored_reviews"),
     )
 
 
 def top_terms_by_label(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The twenty terms found in the most reviews of each label."""
     lexicon, modifiers = _inputs(spark, root)
-    corpus = cp.review_corpus(spark, root)
+    corpus = cut_lineage(cp.review_corpus(spark, root))
     lab = labelled_of(corpus, lexicon, modifiers).select("review_id", "label")
     toks = cp.tokens_of(cp.clean_of(corpus), read_table(spark, root, "lemmas"))
     per = (

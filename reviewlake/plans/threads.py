@@ -175,10 +175,13 @@ def upsert_of(items: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def upsert_from_rows(rows: DataFrame) -> DataFrame:
-    """Latest row per (type, item_id) over flattened thread rows."""
-    items = _items(rows)
-    seen = items.select("type", "item_id", "capture_seq").distinct()
-    return upsert_of(items, seen).select(*UPSERT_COLUMNS, "captures_seen")
+    """Latest row per (type, item_id) over flattened thread rows, in one aggregation."""
+    value_cols = [c for c in UPSERT_COLUMNS if c not in ("type", "item_id")]
+    latest = _items(rows).groupBy("type", "item_id").agg(
+        F.max_by(F.struct(*value_cols), F.struct(F.col("capture_seq"), -F.col("pos"))).alias("_r"),
+        F.count_distinct("capture_seq").alias("captures_seen"),
+    )
+    return latest.select("type", "item_id", *[f"_r.{c}" for c in value_cols], "captures_seen")
 
 
 def thread_upsert(spark: SparkSession, root: str) -> DataFrame:
