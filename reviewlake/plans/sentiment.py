@@ -30,7 +30,11 @@ LABELS = ["negative", "neutral", "positive"]
 
 def token_windows(clean: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One row per token with its three predecessors (``p1`` nearest); a review
-    without tokens keeps one row with a NULL token."""
+    without tokens keeps one row with a NULL token.
+
+    The ``keep`` columns are set on the review's first row only and are NULL on
+    the others, so a long text is not copied once per token through the joins
+    and the shuffle that follow."""
     t = F.col("_t")
 
     def shifted(k):
@@ -38,14 +42,16 @@ def token_windows(clean: DataFrame, keep: list[str] = ()) -> DataFrame:
 
     z = F.arrays_zip(t.alias("tok"), shifted(1).alias("p1"), shifted(2).alias("p2"), shifted(3).alias("p3"))
     base = clean.select("review_id", *keep, tx.tokens(F.col("clean_text")).alias("_t"))
-    return base.select("review_id", *keep, F.explode_outer(z).alias("z")).select(
-        "review_id", *keep, "z.tok", "z.p1", "z.p2", "z.p3"
+    first_row = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    return base.select("review_id", *keep, F.posexplode_outer(z).alias("_pos", "z")).select(
+        "review_id", *[F.when(first_row, F.col(k)).alias(k) for k in keep], "z.tok", "z.p1", "z.p2", "z.p3"
     )
 
 
 def scored_tokens(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Every token row (see :func:`token_windows`) with its ``score``: NULL unless
-    the token is a lexicon term with a valence."""
+    the token is a lexicon term with a valence.  ``keep`` columns are set on each
+    review's first row only."""
     lex = small_side(
         lexicon.where(F.col("valence").isNotNull()).select(F.col("term").alias("tok"), "valence"),
         LOOKUP_MAX_ROWS,
@@ -77,9 +83,11 @@ def scored_tokens(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame, ke
 
 def valence_of(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One pass: token rows are scored and summed per review; the review's other
-    columns ride along, so the cleaned rows are read once."""
+    columns ride along on its first token row, so the cleaned rows are read once."""
     per = scored_tokens(clean, lexicon, modifiers, keep).groupBy("review_id").agg(
-        *[F.first(k).alias(k) for k in keep], F.sum("score").alias("s"), F.count("score").alias("m")
+        *[F.first(k, ignorenulls=True).alias(k) for k in keep],
+        F.sum("score").alias("s"),
+        F.count("score").alias("m"),
     )
     s = F.coalesce("s", F.lit(0.0))
     return per.select(
