@@ -16,7 +16,7 @@ import numpy as np
 from reviewlake.llm.words import mix
 
 FANOUT = 8
-_MOST_BITS = 1 << 14
+_LEAST_BITS, _MOST_BITS = 1 << 6, 1 << 14
 _WORDS_AT_ONCE = 1 << 20
 
 
@@ -41,14 +41,18 @@ class _Level:
         )
 
 
-def _leaves(sets: list[np.ndarray], labels: np.ndarray) -> _Level:
-    sizes = np.array([len(s) for s in sets])
-    bits = min(_MOST_BITS, 1 << max(8, int(4 * sizes.max()).bit_length()))
-    row = np.repeat(np.arange(len(sets)), sizes)
-    bitmap = np.zeros((len(sets), bits), bool)
-    bitmap[row, (mix(np.concatenate(sets)) & np.uint64(bits - 1)).astype(np.int64)] = True
-    packed = np.packbits(bitmap, axis=1).view(np.uint64)
-    return _Level(packed, sizes, sizes, sizes - bitmap.sum(1), labels, labels)
+def signature(elements: np.ndarray) -> np.ndarray:
+    """Bitmap of a set of uint64 with four to eight bits for each element, as 64-bit words."""
+    bits = min(_MOST_BITS, max(_LEAST_BITS, 4 << max(1, len(elements)).bit_length()))
+    bitmap = np.zeros(bits, bool)
+    bitmap[(mix(elements) & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(bitmap).view(np.uint64)
+
+
+def _leaves(signatures: list[np.ndarray], words: int, sizes: np.ndarray, labels: np.ndarray) -> _Level:
+    """Leaves with bitmaps of ``words`` words; longer ones are folded, which keeps each element's bit."""
+    bitmaps = np.stack([s if len(s) == words else s[:words] | s[words:] for s in signatures])
+    return _Level(bitmaps, sizes, sizes, sizes - np.bitwise_count(bitmaps).sum(1, dtype=np.int64), labels, labels)
 
 
 def _pairs(level: _Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -66,21 +70,29 @@ def _pairs(level: _Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndar
     return may
 
 
-def candidates(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of places in ``sets`` (the smaller first) that the walk can't rule out."""
-    levels = [_leaves(sets, labels)]
-    while len(levels[-1].least) > 1:
-        levels.append(levels[-1].above())
-    a = b = np.zeros(1, np.int64)
-    for level in reversed(levels[:-1]):
-        n = len(level.least)
-        one, other = np.divmod(np.arange(FANOUT * FANOUT), FANOUT)
-        a, b = (a[:, None] * FANOUT + one).ravel(), (b[:, None] * FANOUT + other).ravel()
-        held = (a <= b) & (b < n)
-        a, b = a[held], b[held]
-        held = _pairs(level, a, b, percent)
-        a, b = a[held], b[held]
-    return a[a < b], b[a < b]
+def candidates(signatures: list[np.ndarray], sizes: np.ndarray, labels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of places (the smaller first) that the walk can't rule out.
+
+    ``percent`` must be over 50: similar sets then have bitmaps of the same length, or one twice
+    as long as the other, and each length gets its tree.
+    """
+    length, found = np.array([len(s) for s in signatures]), []
+    for words in np.unique(length):
+        which = np.flatnonzero((length == words) | (length == 2 * words))
+        levels = [_leaves([signatures[i] for i in which], words, sizes[which], labels[which])]
+        while len(levels[-1].least) > 1:
+            levels.append(levels[-1].above())
+        a = b = np.zeros(1, np.int64)
+        for level in reversed(levels[:-1]):
+            one, other = np.divmod(np.arange(FANOUT * FANOUT), FANOUT)
+            a, b = (a[:, None] * FANOUT + one).ravel(), (b[:, None] * FANOUT + other).ravel()
+            held = (a <= b) & (b < len(level.least))
+            a, b = a[held], b[held]
+            held = _pairs(level, a, b, percent)
+            a, b = a[held], b[held]
+        held = (a < b) & ((length[which[a]] == words) | (length[which[b]] == words))
+        found.append((which[a[held]], which[b[held]]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -92,7 +104,8 @@ def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) ->
     """
     order = np.lexsort(([len(s) for s in sets], [s[0] for s in sets]))  # similar sets lie near each other
     sets, labels = [sets[i] for i in order], np.unique(labels[order], return_inverse=True)[1]
-    first, second = candidates(sets, labels, percent)
+    sizes = np.array([len(s) for s in sets])
+    first, second = candidates([signature(s) for s in sets], sizes, labels, percent)
     by_first = np.argsort(first, kind="stable")
     first, second = first[by_first], second[by_first]
     for i, at, end in zip(*np.unique(first, return_index=True), [*np.unique(first, return_index=True)[1][1:], len(first)]):
@@ -100,11 +113,10 @@ def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) ->
         others = others[labels[others] != labels[i]]
         if not len(others):
             continue
-        sizes = np.array([len(sets[j]) for j in others])
-        every = np.concatenate([sets[j] for j in others])
+        every, size = np.concatenate([sets[j] for j in others]), sizes[others]
         place = np.minimum(np.searchsorted(sets[i], every), len(sets[i]) - 1)
-        common = np.add.reduceat((sets[i][place] == every).astype(np.int64), np.cumsum(sizes) - sizes)
-        for j in others[100 * common >= percent * (len(sets[i]) + sizes - common)]:
+        common = np.add.reduceat((sets[i][place] == every).astype(np.int64), np.cumsum(size) - size)
+        for j in others[100 * common >= percent * (sizes[i] + size - common)]:
             if labels[j] != labels[i]:
                 labels[labels == labels[j]] = labels[i]
                 yield int(order[i]), int(order[j])

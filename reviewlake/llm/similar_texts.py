@@ -10,11 +10,16 @@ two steps, each by signature trees over blocks of bounded size:
 2. All texts that share a first shingle and are not connected yet.  Together with step 1 this
    leaves out no pair.
 
+Trees over bitmaps alone rule out most texts of a block.  Only the others' texts are sent
+there, to be compared exactly.
+
 Equal sets are one node throughout, so exact copies cost nothing here.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.llm import bloom
-from reviewlake.llm.signature_tree import spanning_links
+from reviewlake.llm.signature_tree import candidates, signature, spanning_links
 from reviewlake.llm.sums import summed
 from reviewlake.llm.words import mix, shingle_hashes, words_of
 from reviewlake.operators.components import connected_components
@@ -38,7 +43,7 @@ _CELLS = 1 << 20
 def _sets(texts: pa.Array, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text in order, and the index of each text's first one.
 
-    With ``rank``, a shingle's upper six bits tell how common it is, and it sorts by that first.
+    With ``rank``, a shingle's upper bits tell how common it is, and it sorts by that first.
     """
     shingles, first = shingle_hashes(words_of(texts), SHINGLE_WORDS)
     if rank is not None:
@@ -63,7 +68,7 @@ def _ranks(texts: DataFrame) -> np.ndarray:
 
     counts = summed(texts, tally, _CELLS)
     over = counts / (4 * max(1.0, counts.mean()))
-    return np.clip(np.ceil(np.log2(np.maximum(over, 1))), 0, 63).astype(np.uint8)
+    return np.clip(np.ceil(np.log2(np.maximum(over, 1))), 0, 31).astype(np.uint8)
 
 
 def _nodes(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -76,35 +81,93 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` within blocks; ``members``: ``block`` (any type), ``node``, ``label``."""
-    rows = members.join(sets, "node").select("block", "node", "label", "elements")
-    key = F.xxhash64("block")
+def _by_block(rows: DataFrame, compare: Callable[[list[tuple]], Iterable[tuple]], names: list[str]) -> DataFrame:
+    """What ``compare`` makes of the rows of each block, as columns of longs.
+
+    Each list given to it has the rows of one ``block`` (a long), without that column.
+    """
 
-    def compare(batches):
-        now, held = None, {}
+    def each(batches):
+        now, held = None, []
 
-        def links():
-            if len(held) > 1:
-                nodes = list(held)
-                labels = np.array([held[n][0] for n in nodes])
-                for i, j in spanning_links([held[n][1] for n in nodes], labels, percent):
-                    yield nodes[i], nodes[j]
+        def sent(out):
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
 
         for batch in batches:
             out = []
-            for block, node, label, elements in zip(*(c.to_pylist() for c in batch.columns)):
+            for block, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if block != now:
-                    out += links()
-                    now, held = block, {}
-                held[node] = (label, np.frombuffer(elements, np.uint64))
+                    out += [(now, *x) for x in compare(held)] if len(held) > 1 else []
+                    now, held = block, []
+                held.append(row)
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)], ["a", "b"])
-        if out := list(links()):
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)], ["a", "b"])
+                yield sent(out)
+        if len(held) > 1 and (out := [(now, *x) for x in compare(held)]):
+            yield sent(out)
+
+    names = ["block", *names]
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(each, ", ".join(f"{n} long" for n in names))
+
+
+def _feasible(rows: list[list], percent: int) -> Iterable[tuple]:
+    """Of rows ``node, label, n, place``, those with a partner that could be similar and has
+    another label, if the block's shingle is the first in order that both have.  Then what
+    follows it in either set must be enough; a pair with an earlier one meets in that block."""
+    _, label, n, place = (np.array(c, np.int64) for c in zip(*rows))
+    need = percent * (n[:, None] + n[None, :])
+    may = (label[:, None] != label[None, :]) & ((100 + percent) * np.minimum.outer(n, n) >= need)
+    after = n - place
+    may &= (100 + percent) * np.minimum.outer(after, after) >= need
+    for i in np.flatnonzero(may.any(1)):
+        yield rows[i][:2]
+
+
+def _close(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Of ``members`` (``block``, ``node``, ``label``) those that may be similar to another by their
+    bitmaps, with ``root``: the same node for all that such pairs connect in the block."""
+
+    def close(rows):
+        rows.sort(key=lambda r: r[3])  # by least element: similar sets lie near each other
+        bitmaps = [np.frombuffer(r[4], np.uint64) for r in rows]
+        labels = np.unique([r[1] for r in rows], return_inverse=True)[1]
+        a, b = candidates(bitmaps, np.array([r[2] for r in rows]), labels, percent)
+        root = np.arange(len(rows))
+        while (root[a] != root[b]).any():
+            low = np.minimum(root[a], root[b])
+            np.minimum.at(root, a, low)
+            np.minimum.at(root, b, low)
+        for i in np.unique(np.concatenate([a, b])):
+            yield *rows[i][:2], rows[root[i]][0]
+
+    described = members.join(signatures, "node").select("block", "node", "label", "n", "least", "signature")
+    return cut_lineage(_by_block(described, close, ["node", "label", "root"]))
+
 
-    sorted_rows = rows.withColumn("block", key).repartition("block").sortWithinPartitions("block")
-    return sorted_rows.mapInArrow(compare, "a long, b long")
+def _linked(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar texts of each block."""
+
+    def compare(rows):
+        rows = list({node: (node, label, text) for node, label, text in rows}.values())
+        words, first = _sets(pa.array([pa.decompress(t, n, codec="zstd", asbytes=True) for n, t in (_sized(r[2]) for r in rows)], pa.binary()))
+        sets = [words[a:b] for a, b in zip(first[:-1], first[1:])]
+        for i, j in spanning_links(sets, np.array([r[1] for r in rows]), percent):
+            yield rows[i][0], rows[j][0]
+
+    packed = members.join(texts, "node").select("block", "node", "label", "packed")
+    return cut_lineage(_by_block(packed, compare, ["a", "b"]).select("a", "b"))
+
+
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """``members`` with a ``block`` for each group; of a large group, one for each pair of its parts."""
+    parts = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    placed = members.join(parts, group).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    block = F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other"))
+    return placed.withColumn("block", block).drop("parts", "part", "other")
+
+
+def _sized(packed: bytes) -> tuple[int, bytes]:
+    return int.from_bytes(packed[:8], "little"), packed[8:]
 
 
 def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = PERCENT) -> DataFrame:
@@ -123,10 +186,16 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
     def describe(batches):
         for batch in batches:
             shingles, first = _sets(batch.column(1), rank.value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), _signed(_nodes(shingles, first)), pa.array(np.diff(first))], ["id", "node", "n"])
+            n = np.diff(first)
+            least = np.append(shingles, np.uint64(0))[first[:-1]]
+            bitmaps = [signature(shingles[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
+            columns = [batch.column(0), _signed(_nodes(shingles, first)), pa.array(n), _signed(least), pa.array(bitmaps, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     schema = T.StructType([texts.schema["id"]]).add("node", T.LongType()).add("n", T.LongType())
-    rows = cut_lineage(texts.mapInArrow(describe, schema))
+    schema = schema.add("least", T.LongType()).add("signature", T.BinaryType())
+    described = cut_lineage(texts.mapInArrow(describe, schema))
+    rows = described.select("id", "node", "n")
     nodes = cut_lineage(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.max("n").alias("n")))
 
     def first_shingles(batches):
@@ -136,26 +205,33 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
             short = n - (percent * n + 99) // 100 + (n > 0)
             at = np.arange(short.sum()) + np.repeat(first[:-1] - np.cumsum(short) + short, short)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(short)]), pa.int32()), _signed(shingles[at]))
-            yield pa.RecordBatch.from_arrays([_signed(_nodes(shingles, first)), lists], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([_signed(_nodes(shingles, first)), pa.array(n), lists], ["node", "n", "shingles"])
 
-    firsts = texts.select("text").mapInArrow(first_shingles, "node long, shingles array<long>")
+    firsts = texts.select("text").mapInArrow(first_shingles, "node long, n long, shingles array<long>")
     total = nodes.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
     again = spark.sparkContext.broadcast(bloom.seen(firsts.select("shingles"), bloom.bits_for(total), again=True))
 
     def shared(batches):
         for batch in batches:
-            lists = batch.column(1)
-            values = lists.flatten().to_numpy()
-            node = np.repeat(batch.column(0).to_numpy(), np.diff(lists.offsets.to_numpy()))
-            keep = bloom.has(again.value, values)
-            yield pa.RecordBatch.from_arrays([pa.array(values[keep]), pa.array(node[keep])], ["shingle", "node"])
-
-    entries = firsts.mapInArrow(shared, "shingle long, node long").distinct()
+            lists = batch.column(2)
+            values, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            keep = np.flatnonzero(bloom.has(again.value, values))
+            row = np.searchsorted(offsets, keep, side="right") - 1
+            node, n = (c.to_numpy()[row] for c in batch.columns[:2])
+            columns = [values[keep], node, n.astype(np.int32), (keep - offsets[row]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "n", "place"])
+
+    entries = firsts.mapInArrow(shared, "shingle long, node long, n int, place int").distinct()
     leaders = entries.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     entries = cut_lineage(entries.join(leaders.select("shingle", "leader"), "shingle"))
 
-    def sets_of(wanted: DataFrame) -> DataFrame:
-        """``node``, ``elements`` of the wanted nodes.  A filter of their least ids spares other texts."""
+    # One description for each node: that of the rows with its least id.
+    signatures = (
+        described.join(nodes.select("node", "least_id"), "node").where("id <=> least_id").select("node", "n", "least", "signature").dropDuplicates(["node"])
+    )
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """``node``, ``packed``: a text of each wanted node.  A filter of their least ids spares others."""
         ids = wanted.select("node").distinct().join(nodes, "node").select(F.array(F.xxhash64("least_id")).alias("h"))
         ids = cut_lineage(ids)
         held = spark.sparkContext.broadcast(bloom.seen(ids, bloom.bits_for(ids.count())))
@@ -163,39 +239,39 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
         def build(batches):
             for batch in batches:
                 batch = batch.filter(pa.array(bloom.has(held.value, batch.column(0).to_numpy())))
-                shingles, first = _sets(batch.column(1), rank.value)
-                elements = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([_signed(_nodes(shingles, first)), pa.array(elements, pa.binary())], ["node", "elements"])
+                texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
+                packed = [len(t).to_bytes(8, "little") + pa.compress(t, codec="zstd", asbytes=True) for t in texts]
+                yield pa.RecordBatch.from_arrays([_signed(_nodes(*_sets(batch.column(1), rank.value))), pa.array(packed, pa.binary())], ["node", "packed"])
 
-        return texts.select(F.xxhash64("id").alias("h"), "text").mapInArrow(build, "node long, elements binary").where("elements <> X''")
+        return texts.select(F.xxhash64("id").alias("h"), "text").mapInArrow(build, "node long, packed binary")
 
     # Step 1.  A leader is in each part of its block.
     led = entries.groupBy("node").agg(F.min("leader").alias("leader"))
     parts = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     members = led.where("node <> leader").join(parts, "leader").select(
-        F.struct("leader", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")).alias("block"), "node"
+        F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).alias("block"), "node"
     )
     heads = parts.select("leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(
-        F.struct("leader", "part").alias("block"), F.col("leader").alias("node")
+        F.xxhash64("leader", "part").alias("block"), F.col("leader").alias("node")
     )
     members = cut_lineage(members.unionByName(heads).withColumn("label", F.col("node")))
-    links = cut_lineage(_linked(members, sets_of(members), percent))
+    members = _close(members, signatures, percent)
+    links = _linked(members, texts_of(members), percent)
 
     # Step 2.  Shingles with the same texts are one block; one with many texts is cut in parts,
     # and each pair of parts is compared.
     found = connected_components(links).select("node", F.col("component").alias("label"))
-    labelled = entries.select("shingle", "node").join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    same = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.min("node").alias("least"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y")]
+    labelled = entries.drop("leader").join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.min("node").alias("least"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y")]
     open_ = labelled.groupBy("shingle").agg(*same, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = open_.groupBy("n", "x", "y", "least").agg(F.min("shingle").alias("shingle"))
-    parts = open_.select("shingle", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
-    placed = labelled.join(parts, "shingle").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    members = placed.select("shingle", "part", "node", "label", other).select(
-        F.struct("shingle", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")).alias("block"), "node", "label"
-    )
-    members = cut_lineage(members)
-    links = cut_lineage(links.unionByName(_linked(members, sets_of(members), percent)))
+    open_ = open_.groupBy("size", "x", "y", "least").agg(F.min("shingle").alias("shingle"))
+    members = _in_blocks(labelled.join(open_.select("shingle"), "shingle"), "shingle").select("block", "node", "label", "n", "place")
+    members = cut_lineage(_by_block(members, lambda rows: _feasible(rows, percent), ["node", "label"]))
+    # The same texts meet in many blocks.  Each is sent once, to all that it may be similar to.
+    members = _close(members, signatures, percent)
+    meet = connected_components(members, "node", "root").withColumnRenamed("component", "meet")
+    members = _in_blocks(members.select("node", "label").distinct().join(meet, "node"), "meet").select("block", "node", "label")
+    links = links.unionByName(_linked(members, texts_of(members), percent))
 
     groups = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
