@@ -171,8 +171,9 @@ def clean_text(c) -> Column:
     """Normalised review text: lower-cased, URLs and ``<...>`` markup removed,
     whitespace runs collapsed to one space, ends trimmed."""
     t = F.lower(_col(c))
-    t = F.regexp_replace(t, F.lit(f"https?://[^{WHITESPACE_CLASS}]*"), F.lit(""))
+    # Markup first: without it an address may come together, which must go too.
     t = F.regexp_replace(t, F.lit("<[^>]*>"), F.lit(""))
+    t = F.regexp_replace(t, F.lit(f"https?://[^{WHITESPACE_CLASS}]*"), F.lit(""))
     return collapse_ws(t)
 
 
@@ -186,8 +187,10 @@ def tokens(c) -> Column:
 
 
 def iso_instant(c) -> Column:
-    """ISO-8601 UTC instant with or without fractional seconds; NULL if unparsable."""
-    c = _col(c)
+    """ISO-8601 UTC instant with or without fractional seconds; NULL if unparsable.
+
+    Digits beyond microseconds are cut."""
+    c = F.regexp_replace(_col(c), F.lit(r"(\.\d{6})\d+"), F.lit("$1"))
     return F.coalesce(
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX")),
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),

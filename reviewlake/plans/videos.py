@@ -134,7 +134,7 @@ def comments_of(taken: DataFrame) -> DataFrame:
         F.col("e.pos").cast("int").alias("pos"),
         F.col("e.s.authorDisplayName").alias("author"),
         F.col("e.s.publishedAt").alias("date"),
-        F.col("e.s.likeCount").alias("likes"),
+        F.col("e.s.likeCount").try_cast("double").cast("long").alias("likes"),
         _comment_text(F.col("e.s")).alias("full_text"),
     )
 

@@ -41,6 +41,7 @@ class _Builder(HTMLParser):
         self.root = Element("#document", {}, None, -1)
         self.stack = [self.root]
         self.elements: list[Element] = []
+        self.after_comment = False
 
     def _open(self, tag, attrs, push):
         parent = self.stack[-1]
@@ -65,7 +66,16 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser cuts text at a bare "<"; it is one text node all the same.
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str) and not self.after_comment:
+            children[-1] += data
+        else:
+            children.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
 
 
 class Document:

@@ -18,7 +18,7 @@ COMMENT_SNIPPET = T.StructType(
         T.StructField("textDisplay", T.StringType()),
         T.StructField("authorDisplayName", T.StringType()),
         T.StructField("publishedAt", T.StringType()),
-        T.StructField("likeCount", T.LongType()),
+        T.StructField("likeCount", T.StringType()),
     ]
 )
 
@@ -45,7 +45,7 @@ COMMENT_PAGE = T.StructType(
                                             ]
                                         ),
                                     ),
-                                    T.StructField("totalReplyCount", T.LongType()),
+                                    T.StructField("totalReplyCount", T.StringType()),
                                 ]
                             ),
                         ),

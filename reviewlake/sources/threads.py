@@ -66,7 +66,10 @@ def _number(v, kind):
 def _text(v):
     if v is None:
         return None
-    return v if isinstance(v, str) else json.dumps(v)
+    if not isinstance(v, str):
+        return json.dumps(v)
+    # Half of a surrogate pair can't be written in UTF-8; it becomes the replacement character.
+    return v if v.isascii() else v.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _get(d: dict, key, default):

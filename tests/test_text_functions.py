@@ -75,7 +75,7 @@ def test_clean_text(spark):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.text(alphabet=st.sampled_from(list("aB <>/:.hts \t 　é")), max_size=40))
+@given(st.text(alphabet=st.sampled_from(list("aB <>/:.htps \t 　é")), max_size=40))
 def test_clean_text_is_idempotent(spark, s):
     once = one(spark, tx.clean_text, s)
     assert one(spark, tx.clean_text, once) == once
