@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.session import tune
+from reviewlake.session import cut_lineage, tune
 from reviewlake.sources import csv as csv_io
 from reviewlake.sources.tables import read_table
 
@@ -89,14 +90,25 @@ def pros_cons_reviews(args) -> None:
         pages = pages.where(F.col("company") == args.company)
     reviews = pros_cons.extract_reviews(pages, args.min_words)
     try:
-        written = spark.read.option("header", "true").csv(f"{args.out}/pros_cons_reviews").select("company", F.col("page_no").cast("int"))
-        reviews = pros_cons.resume_from_written(reviews, written, args.target)
-    except Exception:
-        reviews = pros_cons.resume_rows(reviews, start_page=1, already=0, target=args.target)
+        written = csv_io.read_csv(spark, f"{args.out}/pros_cons_reviews", reviews.schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        written = spark.createDataFrame([], reviews.schema)  # the first run
+    # The result depends on what is written, so it is fixed before more is.
+    reviews = cut_lineage(pros_cons.resume_from_written(reviews, written, args.target))
     wrote = csv_io.append_csv(reviews, f"{args.out}/pros_cons_reviews")
     print(f"appended {reviews.count()} reviews; written: {wrote}")
 
 
+def score(args) -> None:
+    from reviewlake.plans import models
+
+    scores = models.score_reviews(_spark(), args.captures, args.model, f"{args.out}/scores")
+    for r in scores.groupBy("prediction").count().orderBy("prediction").collect():
+        print(f"{r.prediction}: {r['count']}")
+
+
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="reviewlake")
     sub = p.add_subparsers(dest="command", required=True)
@@ -124,6 +136,8 @@ def main(argv=None) -> None:
     c.add_argument("--company")
     c.add_argument("--min-words", type=int, default=15)
     c.add_argument("--target", type=int, default=5000)
+    c = command("score", score)
+    c.add_argument("--model", required=True, help="folder of a saved naive Bayes model")
     args = p.parse_args(argv)
     if getattr(args, "ad_marker", "unset") is None:
         from reviewlake.plans.answers import AD_MARKERS

@@ -68,7 +68,7 @@ def capture_status(spark: SparkSession, root: str, sources=tuple(CAPTURE_TABLES)
             parsed = pl.parse(F.col("payload"), schema)
             reason = F.coalesce(
                 _failed(F.col("status")),
-                F.when(~pl.parses(F.col("payload"), parsed), "parse"),
+                F.when(~pl.parses(F.col("payload")), "parse"),
                 F.when(F.coalesce(F.size(parsed["items"]), F.lit(0)) <= 0, "empty"),
             )
             parts.append(_with_reason(df, source, reason))

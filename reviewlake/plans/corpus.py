@@ -155,17 +155,18 @@ def source_part(table: str, captures: DataFrame, approved: DataFrame | None = No
 
 def corpus_from(tables: dict) -> DataFrame:
     """The corpus over capture DataFrames keyed by table name (plus ``approved_videos``)."""
-    parts = [source_part(t, tables[t], tables.get("approved_videos")) for t in REVIEW_SOURCES]
+    parts = [source_part(t, tables[t], tables.get("approved_videos")) for t in REVIEW_SOURCES if t in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def review_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """All five extracted sources in one typed review table."""
+def review_corpus(spark: SparkSession, root: str, sources: list[str] = REVIEW_SOURCES) -> DataFrame:
+    """The extracted sources in one typed review table.  Reports on some sources only name them
+    here: their filters don't reach below the extraction."""
     tune(spark)
-    names = [*REVIEW_SOURCES, "approved_videos"]
+    names = [*sources, "approved_videos"]
     return corpus_from({t: read_table(spark, root, t) for t in names})
 
 

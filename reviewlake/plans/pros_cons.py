@@ -100,22 +100,18 @@ def resume_rows(
 def resume_from_written(reviews: DataFrame, written: DataFrame, target: int = TARGET) -> DataFrame:
     """Rows still to append after an earlier, stopped run wrote ``written``.
 
-    The resume point comes from the output itself: per company, pages after the
-    last written page, and ``target`` minus the rows already written.
+    The resume point comes from the output itself: per company, the rows after the
+    last written ``(page_no, pos)``, and ``target`` minus the rows already written.
     Companies absent from ``written`` start from their first page.
     """
     done = written.groupBy("company").agg(
-        F.max("page_no").alias("_last"), F.count(F.lit(1)).alias("_already")
+        F.max(F.struct("page_no", "pos")).alias("_last"), F.count(F.lit(1)).alias("_already")
     )
     r = reviews.join(done, "company", "left").where(
-        F.col("_last").isNull() | (F.col("page_no") > F.col("_last"))
-    )
-    w = W.partitionBy("company").orderBy("page_no", "pos")
-    return (
-        r.withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") <= F.lit(target) - F.coalesce("_already", F.lit(0)))
-        .drop("_n", "_last", "_already")
+        F.col("_last").isNull() | (F.struct("page_no", "pos") > F.col("_last"))
     )
+    first = top_n_per_group(r, ["company"], ["page_no", "pos"], target, rank_col="_n")
+    return first.where(F.col("_n") <= F.lit(target) - F.coalesce("_already", F.lit(0))).drop("_n", "_last", "_already")
 
 
 def pros_cons_resume(spark: SparkSession, root: str) -> DataFrame:

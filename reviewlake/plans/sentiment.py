@@ -155,9 +155,16 @@ def labelled_of(corpus: DataFrame, lexicon: DataFrame, modifiers: DataFrame) ->
     )
 
 
-def labelled(spark: SparkSession, root: str) -> DataFrame:
+#: Capture tables whose reviews have a star rating, and those that also name company and job title.
+RATED = ["pros_cons_pages", "star_review_pages"]
+OF_COMPANIES = [*RATED, "answer_pages"]
+#: Capture tables whose texts have votes or likes.
+WITH_ENGAGEMENT = ["thread_captures", "video_comment_pages"]
+
+
+def labelled(spark: SparkSession, root: str, sources: list[str] = cp.REVIEW_SOURCES) -> DataFrame:
     lexicon, modifiers = _inputs(spark, root)
-    return labelled_of(cp.review_corpus(spark, root), lexicon, modifiers)
+    return labelled_of(cp.review_corpus(spark, root, sources), lexicon, modifiers)
 
 
 def sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +179,7 @@ def _share(name: str, value: str):
 def company_sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per company and source: volume, mean score, label shares and mean rating."""
     return (
-        labelled(spark, root)
+        labelled(spark, root, OF_COMPANIES)
         .where(F.col("company").isNotNull())
         .groupBy("company", "source")
         .agg(
@@ -202,7 +209,7 @@ def monthly_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_sentiment_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Confusion table of text labels against rating labels, per source."""
-    rows = labelled(spark, root).where(F.col("rating_label").isNotNull())
+    rows = labelled(spark, root, RATED).where(F.col("rating_label").isNotNull())
     cells = rows.groupBy("source", "rating_label", "label").agg(F.count(F.lit(1)).alias("reviews"))
     per_rating = W.partitionBy("source", "rating_label")
     per_source = W.partitionBy("source")
@@ -224,7 +231,7 @@ def title_key(c):
 
 def job_title_sentiment(spark: SparkSession, root: str, min_reviews: int = 5) -> DataFrame:
     """Reviews, mean rating and mean score per normalised job title."""
-    rows = labelled(spark, root).withColumn("title_key", title_key(F.col("job_title")))
+    rows = labelled(spark, root, OF_COMPANIES).withColumn("title_key", title_key(F.col("job_title")))
     rows = rows.where(F.col("title_key").isNotNull() & (F.col("title_key") != ""))
     return (
         rows.groupBy("title_key")
@@ -241,9 +248,10 @@ def subreddit_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Labelled discussion comments per subreddit: count, mean score, label shares."""
     from reviewlake.plans import threads
 
-    items = threads.thread_upsert(spark, root).where(F.col("type") == "comment")
+    lexicon, modifiers = _inputs(spark, root)
+    items = cut_lineage(threads.thread_upsert(spark, root).where(F.col("type") == "comment"))
     keyed = items.select(F.concat(F.lit("thread:"), "item_id").alias("review_id"), "subreddit")
-    lab = labelled(spark, root).where(F.col("source") == "thread").select("review_id", "compound", "label")
+    lab = labelled_of(cp.finish(cp.thread_part(items)), lexicon, modifiers).select("review_id", "compound", "label")
     return (
         keyed.join(lab, "review_id")
         .groupBy("subreddit")
@@ -275,7 +283,7 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_weighted_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Mean score per source and video weighted by likes or votes."""
-    rows = labelled(spark, root).where(F.col("engagement").isNotNull())
+    rows = labelled(spark, root, WITH_ENGAGEMENT).where(F.col("engagement").isNotNull())
     rows = rows.withColumn(
         "grp", F.when(F.col("source") == "video", video_of(F.col("review_id")))
     ).withColumn("weight", F.greatest(F.col("engagement"), F.lit(0)) + 1)

@@ -49,7 +49,7 @@ def page_summaries(pages: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "page_no",
         "capture_seq",
         "status",
-        ((F.col("status") == 200) & pl.parses(F.col("payload"), F.col("j"))).alias("usable"),
+        ((F.col("status") == 200) & pl.parses(F.col("payload"))).alias("usable"),
         F.size(items).alias("n_items"),
         F.size(F.filter(items, is_valid)).alias("n_valid"),
     )
@@ -208,8 +208,7 @@ def curation_coverage(spark: SparkSession, root: str) -> DataFrame:
     approved = read_table(spark, root, "approved_videos")
     pages = read_table(spark, root, "video_comment_pages")
     listed = approved.groupBy("video_id").agg(F.count(F.lit(1)).alias("list_lines"))
-    parsed = pl.parse(F.col("payload"), pl.COMMENT_PAGE)
-    ok = (F.col("status") == 200) & pl.parses(F.col("payload"), parsed)
+    ok = (F.col("status") == 200) & pl.parses(F.col("payload"))
     captured = pages.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("captures"),
         F.count_if(ok).alias("ok_captures"),
@@ -229,7 +228,7 @@ def search_hits(searches: DataFrame) -> DataFrame:
     """One row per hit of a usable search response, rank from 1 in payload order."""
     parsed = pl.parse(F.col("payload"), pl.SEARCH_PAGE)
     usable = searches.select("capture_seq", "query", "status", "payload", parsed.alias("j")).where(
-        (F.col("status") == 200) & pl.parses(F.col("payload"), F.col("j"))
+        (F.col("status") == 200) & pl.parses(F.col("payload"))
     )
     hit = F.posexplode(F.coalesce(F.col("j.items"), F.array()))
     return (

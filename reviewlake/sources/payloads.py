@@ -1,8 +1,7 @@
 """Declared schemas for the fixed-depth JSON payloads (video search and comment pages).
 
-Only the fields the jobs read are declared, so ``from_json`` skips the rest.  A
-``_corrupt_record`` field receives payloads that are not valid JSON, which is
-how the jobs tell a truncated response from an empty one without parsing twice.
+Only the fields the jobs read are declared, so ``from_json`` skips the rest.
+:func:`parses` tells a truncated response from a valid one without items.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 COMMENT_SNIPPET = T.StructType(
     [
         T.StructField("textDisplay", T.StringType()),
@@ -53,7 +50,6 @@ COMMENT_PAGE = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -86,17 +82,17 @@ SEARCH_PAGE = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
 def parse(payload: Column, schema: T.StructType) -> Column:
-    return F.from_json(payload, schema, _OPTIONS)
+    return F.from_json(payload, schema)
+
 
+def parses(payload: Column) -> Column:
+    """True when the payload is one valid JSON value, of whatever form, and nothing else.
 
-def parses(payload: Column, parsed: Column) -> Column:
-    """True when the payload is present and valid JSON."""
-    return payload.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    As the only element of a list it must be followed by the list's end, so text after it shows.
+    """
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(values) == 1, F.lit(False))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -72,6 +73,68 @@ def _text(v):
     return v if v.isascii() else v.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+_BLANKS = re.compile(r"[ \t\n\r]*")
+_read_value = json.JSONDecoder().raw_decode
+
+
+def _loads(text: str):
+    """``json.loads`` for any depth: it gives up on threads some 2,000 replies deep, which are
+    then read with the open objects and lists on a stack."""
+    try:
+        return json.loads(text)
+    except RecursionError:
+        pass
+
+    def skip(i):
+        return _BLANKS.match(text, i).end()
+
+    def read_key(i):
+        if text[i : i + 1] != '"':
+            raise ValueError(f"no key at {i}")
+        key, i = _read_value(text, i)
+        i = skip(i)
+        if text[i : i + 1] != ":":
+            raise ValueError(f"no colon at {i}")
+        return key, skip(i + 1)
+
+    stack: list[list] = []  # open containers, each with the key that waits for its value
+    i = skip(0)
+    while True:
+        mark = text[i : i + 1]
+        if mark == "{" or mark == "[":
+            value, i = ({}, "}") if mark == "{" else ([], "]"), skip(i + 1)
+            value, close = value
+            if text[i : i + 1] != close:
+                stack.append([value, None])
+                if mark == "{":
+                    stack[-1][1], i = read_key(i)
+                continue
+            i += 1
+        else:
+            value, i = _read_value(text, i)
+        while True:  # put the value in its container, and close those that end here
+            i = skip(i)
+            if not stack:
+                if i < len(text):
+                    raise ValueError(f"more text at {i}")
+                return value
+            held, key = stack[-1]
+            is_list = isinstance(held, list)
+            if is_list:
+                held.append(value)
+            else:
+                held[key] = value
+            mark = text[i : i + 1]
+            if mark == ",":
+                i = skip(i + 1)
+                if not is_list:
+                    stack[-1][1], i = read_key(i)
+                break
+            if mark != ("]" if is_list else "}"):
+                raise ValueError(f"neither comma nor end at {i}")
+            value, i = stack.pop()[0], i + 1
+
+
 def _get(d: dict, key, default):
     """Default for an absent key; JSON null stays None."""
     return d.get(key, default) if key in d else default
@@ -86,8 +149,8 @@ def walk_thread(capture_seq: int, payload: str | None) -> list[tuple]:
         return [tuple(row[c] for c in _COLUMNS)]
 
     try:
-        doc = json.loads(payload) if payload is not None else None
-    except (ValueError, RecursionError):
+        doc = _loads(payload) if payload is not None else None
+    except ValueError:
         return failed("parse")
     if not (isinstance(doc, list) and len(doc) == 2):
         return failed("parse")

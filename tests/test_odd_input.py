@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import text as tx
 from reviewlake.plans.models import evaluate
+from reviewlake.plans.pros_cons import resume_from_written
 from reviewlake.sources import payloads
 from reviewlake.sources.html import Document
 from reviewlake.sources.threads import walk_thread
@@ -41,10 +42,35 @@ def test_bare_less_than_stays_in_its_text_node():
 @pytest.mark.parametrize("likes", ["5", "5.0", '"5"', "null"])
 def test_number_types_of_likes(spark, likes):
     page = '{"items": [{"snippet": {"topLevelComment": {"snippet": {"likeCount": %s}}}}]}' % likes
-    df = spark.createDataFrame([(page,)], "payload string").withColumn("parsed", payloads.parse(F.col("payload"), payloads.COMMENT_PAGE))
-    assert df.select(payloads.parses(F.col("payload"), F.col("parsed"))).first()[0]
+    df = spark.createDataFrame([(page,)], "payload string")
+    assert df.select(payloads.parses(F.col("payload"))).first()[0]
 
 
 def test_f1_without_a_correct_prediction(spark):
     made = spark.createDataFrame([("positive", "negative"), ("negative", "positive")], "label string, prediction string")
     assert all(r.f1 is None for r in evaluate(made).collect())
+
+
+@pytest.mark.parametrize(
+    "payload, valid",
+    [("[]", True), ('{"items": 3}', True), ('{"items": []} rest', False), ('{"items": [', False), ("{} {}", False), ("{'a': 1}", False), ("", False), (None, False)],
+)
+def test_valid_json_is_one_value_of_any_form(spark, payload, valid):
+    assert spark.createDataFrame([(payload,)], "payload string").select(payloads.parses(F.col("payload"))).first()[0] == valid
+
+
+def test_replies_5000_levels_deep():
+    node, end = '{"kind": "t1", "data": {"id": "c%d", "replies": {"data": {"children": [', "]}}}}"
+    comments = "".join(node % i for i in range(5000)) + end * 5000
+    rows = walk_thread(1, '[{"data": {"children": [{"data": {"title": "t"}}]}}, {"data": {"children": [%s]}}]' % comments)
+    assert len(rows) == 5001 and rows[-1][2] == 5000
+    cut = walk_thread(1, '[{"data": {"children": [{"data": {"title": "t"}}]}}, {"data": {"children": [%s]}}' % comments)
+    assert [r[3] for r in cut] == ["parse"]
+
+
+def test_resuming_inside_a_page(spark):
+    pages = [("a", page, pos) for page in (1, 2) for pos in range(5)] + [("b", 1, 0)]
+    reviews = spark.createDataFrame(pages, "company string, page_no int, pos int")
+    written = reviews.where("company = 'a' AND page_no = 1 AND pos < 3")
+    left = resume_from_written(reviews, written, target=6).collect()
+    assert sorted(map(tuple, left)) == [("a", 1, 3), ("a", 1, 4), ("a", 2, 0), ("b", 1, 0)]
