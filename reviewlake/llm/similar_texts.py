@@ -31,7 +31,7 @@ from reviewlake.llm.signature_tree import candidates, signature, spanning_links
 from reviewlake.llm.sums import summed
 from reviewlake.llm.words import mix, shingle_hashes, words_of
 from reviewlake.operators.components import connected_components
-from reviewlake.session import cut_lineage
+from reviewlake.session import cut_lineage, scratch_path
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -122,36 +122,53 @@ def _feasible(rows: list[list], percent: int) -> Iterable[tuple]:
         yield rows[i][:2]
 
 
+def _least_reached(nodes: list[int], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node the smallest that it is connected with by pairs of places ``a``, ``b``."""
+    least = np.array(nodes, np.int64)
+    while (least[a] != least[b]).any():
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, low)
+        np.minimum.at(least, b, low)
+    return least
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again; takes less room than a checkpoint."""
+    path = scratch_path(df.sparkSession, "similar-texts")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _close(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Of ``members`` (``block``, ``node``, ``label``) those that may be similar to another by their
-    bitmaps, with ``root``: the same node for all that such pairs connect in the block."""
+    bitmaps, with ``root``: the smallest node that such pairs connect it with in the block."""
 
     def close(rows):
         rows.sort(key=lambda r: r[3])  # by least element: similar sets lie near each other
         bitmaps = [np.frombuffer(r[4], np.uint64) for r in rows]
         labels = np.unique([r[1] for r in rows], return_inverse=True)[1]
         a, b = candidates(bitmaps, np.array([r[2] for r in rows]), labels, percent)
-        root = np.arange(len(rows))
-        while (root[a] != root[b]).any():
-            low = np.minimum(root[a], root[b])
-            np.minimum.at(root, a, low)
-            np.minimum.at(root, b, low)
+        least = _least_reached([r[0] for r in rows], a, b)
         for i in np.unique(np.concatenate([a, b])):
-            yield *rows[i][:2], rows[root[i]][0]
+            yield *rows[i][:2], int(least[i])
 
     described = members.join(signatures, "node").select("block", "node", "label", "n", "least", "signature")
     return cut_lineage(_by_block(described, close, ["node", "label", "root"]))
 
 
 def _linked(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the similar texts of each block."""
+    """Links ``a``, ``b`` that connect the similar texts of each block, each with the smallest node
+    it is connected with there: such stars need few rounds to be joined."""
 
     def compare(rows):
         rows = list({node: (node, label, text) for node, label, text in rows}.values())
         words, first = _sets(pa.array([pa.decompress(t, n, codec="zstd", asbytes=True) for n, t in (_sized(r[2]) for r in rows)], pa.binary()))
         sets = [words[a:b] for a, b in zip(first[:-1], first[1:])]
-        for i, j in spanning_links(sets, np.array([r[1] for r in rows]), percent):
-            yield rows[i][0], rows[j][0]
+        pairs = np.array(list(spanning_links(sets, np.array([r[1] for r in rows]), percent)), np.int64).reshape(-1, 2)
+        least = _least_reached([r[0] for r in rows], pairs[:, 0], pairs[:, 1])
+        for i in np.unique(pairs):
+            if least[i] != rows[i][0]:
+                yield rows[i][0], int(least[i])
 
     packed = members.join(texts, "node").select("block", "node", "label", "packed")
     return cut_lineage(_by_block(packed, compare, ["a", "b"]).select("a", "b"))
@@ -194,7 +211,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
 
     schema = T.StructType([texts.schema["id"]]).add("node", T.LongType()).add("n", T.LongType())
     schema = schema.add("least", T.LongType()).add("signature", T.BinaryType())
-    described = cut_lineage(texts.mapInArrow(describe, schema))
+    described = _stored(texts.mapInArrow(describe, schema))
     rows = described.select("id", "node", "n")
     nodes = cut_lineage(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.max("n").alias("n")))
 
@@ -221,9 +238,8 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
             columns = [values[keep], node, n.astype(np.int32), (keep - offsets[row]).astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "n", "place"])
 
-    entries = firsts.mapInArrow(shared, "shingle long, node long, n int, place int").distinct()
+    entries = _stored(firsts.mapInArrow(shared, "shingle long, node long, n int, place int").distinct())
     leaders = entries.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    entries = cut_lineage(entries.join(leaders.select("shingle", "leader"), "shingle"))
 
     # One description for each node: that of the rows with its least id.
     signatures = (
@@ -246,7 +262,8 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
         return texts.select(F.xxhash64("id").alias("h"), "text").mapInArrow(build, "node long, packed binary")
 
     # Step 1.  A leader is in each part of its block.
-    led = entries.groupBy("node").agg(F.min("leader").alias("leader"))
+    led = entries.join(leaders, "shingle").groupBy("node").agg(F.min("leader").alias("leader"))
+    led = cut_lineage(led)
     parts = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     members = led.where("node <> leader").join(parts, "leader").select(
         F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).alias("block"), "node"
@@ -261,7 +278,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
     # Step 2.  Shingles with the same texts are one block; one with many texts is cut in parts,
     # and each pair of parts is compared.
     found = connected_components(links).select("node", F.col("component").alias("label"))
-    labelled = entries.drop("leader").join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = entries.join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
     same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.min("node").alias("least"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y")]
     open_ = labelled.groupBy("shingle").agg(*same, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     open_ = open_.groupBy("size", "x", "y", "least").agg(F.min("shingle").alias("shingle"))
@@ -271,8 +288,9 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
     members = _close(members, signatures, percent)
     meet = connected_components(members, "node", "root").withColumnRenamed("component", "meet")
     members = _in_blocks(members.select("node", "label").distinct().join(meet, "node"), "meet").select("block", "node", "label")
-    links = links.unionByName(_linked(members, texts_of(members), percent))
+    links = _linked(members, texts_of(members), percent)
 
+    links = links.unionByName(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
     groups = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = cut_lineage(groups.select("node", "component").join(least, "component").select("node", "component_id"))
