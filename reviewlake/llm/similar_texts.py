@@ -238,8 +238,9 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
             columns = [values[keep], node, n.astype(np.int32), (keep - offsets[row]).astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "n", "place"])
 
-    entries = _stored(firsts.mapInArrow(shared, "shingle long, node long, n int, place int").distinct())
+    entries = firsts.mapInArrow(shared, "shingle long, node long, n int, place int").distinct()
     leaders = entries.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
+    entries = _stored(entries.join(leaders.select("shingle", "leader"), "shingle"))
 
     # One description for each node: that of the rows with its least id.
     signatures = (
@@ -262,8 +263,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
         return texts.select(F.xxhash64("id").alias("h"), "text").mapInArrow(build, "node long, packed binary")
 
     # Step 1.  A leader is in each part of its block.
-    led = entries.join(leaders, "shingle").groupBy("node").agg(F.min("leader").alias("leader"))
-    led = cut_lineage(led)
+    led = entries.groupBy("node").agg(F.min("leader").alias("leader"))
     parts = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     members = led.where("node <> leader").join(parts, "leader").select(
         F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).alias("block"), "node"
@@ -278,7 +278,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
     # Step 2.  Shingles with the same texts are one block; one with many texts is cut in parts,
     # and each pair of parts is compared.
     found = connected_components(links).select("node", F.col("component").alias("label"))
-    labelled = entries.join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = entries.drop("leader").join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
     same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.min("node").alias("least"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y")]
     open_ = labelled.groupBy("shingle").agg(*same, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     open_ = open_.groupBy("size", "x", "y", "least").agg(F.min("shingle").alias("shingle"))
