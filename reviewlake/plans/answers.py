@@ -80,15 +80,20 @@ def answer_filter_funnel(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "answer_pages")
     a = answers_of(pages)
     companies = pages.where(F.col("status") == 200).select(F.col("company").alias("Company")).distinct()
-    counts = a.groupBy("Company").agg(
-        F.count(F.lit(1)).alias("answers"),
+    # Counted by text first, so that one pass also tells how many different texts stay.
+    texts = a.groupBy("Company", "Comment_Text").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if("_promoted").alias("promoted"),
         F.count_if("_bot").alias("bot"),
     )
-    saved = rows_of(a).groupBy("Company").agg(F.count(F.lit(1)).alias("saved"))
+    counts = texts.groupBy("Company").agg(
+        F.sum("n").alias("answers"),
+        F.sum("promoted").alias("promoted"),
+        F.sum("bot").alias("bot"),
+        F.count_if(F.col("n") > F.col("promoted") + F.col("bot")).alias("saved"),
+    )
     return (
         companies.join(counts, "Company", "left")
-        .join(saved, "Company", "left")
         .select(
             F.col("Company").alias("company"),
             _count("answers").alias("answers"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import text as tx
 from reviewlake.operators.ordering import running_total, top_n_per_group
-from reviewlake.session import tune
+from reviewlake.session import cut_lineage, tune
 from reviewlake.sources.pages import pros_cons_cards
 from reviewlake.sources.tables import read_table
 
@@ -119,12 +119,13 @@ def pros_cons_resume(spark: SparkSession, root: str) -> DataFrame:
     return resume_rows(pros_cons_reviews(spark, root)).drop("capture_seq")
 
 
-def page_progress_of(cards: DataFrame, reviews: DataFrame) -> DataFrame:
-    pages = used_cards(cards).select("company", "page_no").distinct()
-    added = reviews.groupBy("company", "page_no").agg(F.count(F.lit(1)).alias("added"))
-    per_page = pages.join(added, ["company", "page_no"], "left").select(
-        "company", "page_no", F.coalesce("added", F.lit(0)).cast("bigint").alias("added")
-    )
+def page_progress_of(cards: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per page the reviews that its earliest capture with cards adds, and the running total.
+
+    Pages are parsed once: the running total reads the counts, which are fixed before."""
+    is_review = tx.word_count("pros") + tx.word_count("cons") >= min_words
+    captures = cards.where(F.col("n_cards") > 0).groupBy("company", "page_no", "capture_seq").agg(F.count_if(is_review).alias("added"))
+    per_page = cut_lineage(captures.groupBy("company", "page_no").agg(F.min_by("added", "capture_seq").alias("added")))
     return running_total(per_page, ["company"], "page_no", "added", "running_total").select(
         "company", "page_no", "added", F.col("running_total").cast("bigint")
     )
@@ -133,8 +134,7 @@ def page_progress_of(cards: DataFrame, reviews: DataFrame) -> DataFrame:
 def page_progress(spark: SparkSession, root: str) -> DataFrame:
     """Reviews added per used page and the running total per company."""
     tune(spark)
-    cards = page_cards(read_table(spark, root, "pros_cons_pages"))
-    return page_progress_of(cards, reviews_of(cards))
+    return page_progress_of(page_cards(read_table(spark, root, "pros_cons_pages")))
 
 
 def capture_outcomes(pages: DataFrame, phrases=BLOCK_PHRASES) -> DataFrame:

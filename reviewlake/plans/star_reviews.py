@@ -76,35 +76,31 @@ def star_reviews(spark: SparkSession, root: str) -> DataFrame:
 def star_review_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per company: cards lost to no body, short body, duplicate text, the cap; saved."""
     tune(spark)
-    cards = cards_of(read_table(spark, root, "star_review_pages"))
-    typed = typed_cards(cards)
-    companies = cards.select("company").distinct()
-    counts = typed.groupBy("company").agg(
-        F.count(F.lit(1)).alias("cards"),
-        F.count_if(F.col("comment").isNull()).alias("no_body"),
-        F.count_if(F.col("comment").isNotNull() & (F.length("comment") < MIN_CHARS)).alias(
-            "too_short"
-        ),
+    return funnel_of(cards_of(read_table(spark, root, "star_review_pages")))
+
+
+def funnel_of(cards: DataFrame, min_chars: int = MIN_CHARS, cap: int = CAP) -> DataFrame:
+    """The funnel in one pass over the cards, which are counted by text first.  A page without
+    cards has a row without ``pos``: it counts as no card but keeps its company listed."""
+    texts = cards.groupBy("company", "comment").agg(F.count("pos").alias("n"))
+    is_long = F.length("comment") >= min_chars
+    of = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    counts = texts.groupBy("company").agg(
+        F.sum("n").alias("cards"),
+        of(F.col("comment").isNull()).alias("no_body"),
+        of(~is_long).alias("too_short"),
+        of(is_long).alias("long"),
+        F.count_if(is_long).alias("distinct_bodies"),
     )
-    distinct = first_texts(long_bodies(cards)).groupBy("company").agg(
-        F.count(F.lit(1)).alias("distinct_bodies")
-    )
-    saved = reviews_of(cards).groupBy("company").agg(F.count(F.lit(1)).alias("saved"))
-    long_n = long_bodies(cards).groupBy("company").agg(F.count(F.lit(1)).alias("long"))
-    return (
-        companies.join(counts, "company", "left")
-        .join(long_n, "company", "left")
-        .join(distinct, "company", "left")
-        .join(saved, "company", "left")
-        .select(
-            "company",
-            _count("cards").alias("cards"),
-            _count("no_body").alias("no_body"),
-            _count("too_short").alias("too_short"),
-            (_count("long") - _count("distinct_bodies")).alias("duplicates"),
-            (_count("distinct_bodies") - _count("saved")).alias("over_cap"),
-            _count("saved").alias("saved"),
-        )
+    saved = F.least("distinct_bodies", F.lit(cap).cast("bigint"))
+    return counts.select(
+        "company",
+        "cards",
+        "no_body",
+        "too_short",
+        (F.col("long") - F.col("distinct_bodies")).alias("duplicates"),
+        (F.col("distinct_bodies") - saved).alias("over_cap"),
+        saved.alias("saved"),
     )
 
 
@@ -151,11 +147,6 @@ def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
     return hist.withColumn("share", F.col("reviews") / total)
 
 
-def _count(c: str):
-    """A count column from an outer join, 0 where the join found nothing."""
-    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-
 # Reference SQL (DuckDB dialect) over the raw capture table, for tests.
 NEXT_PAGE_URLS_SQL = r"""
 WITH last AS (

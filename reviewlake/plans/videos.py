@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import text as tx
 from reviewlake.operators.ordering import first_per_key, top_n_per_group
-from reviewlake.session import tune
+from reviewlake.session import cut_lineage, tune
 from reviewlake.sources import payloads as pl
 from reviewlake.sources.tables import read_table
 
@@ -62,13 +62,15 @@ def approved_ids(approved: DataFrame) -> DataFrame:
 
 def readable_pages(summaries: DataFrame, approved: DataFrame) -> DataFrame:
     """Pages read for approved videos: each page's earliest usable capture, for
-    pages 1, 2, ... up to (not including) the first page without one."""
+    pages 1, 2, ... up to (not including) the first page without one.
+
+    The chosen summaries are read several times, so they are fixed first: payloads are parsed
+    once for them."""
     usable = summaries.where("usable").select(
         "video_id", "page_no", "capture_seq", "n_items", "n_valid"
     )
-    chosen = first_per_key(usable, ["video_id", "page_no"], ["capture_seq"]).join(
-        approved, "video_id", "left_semi"
-    )
+    chosen = first_per_key(usable, ["video_id", "page_no"], ["capture_seq"])
+    chosen = cut_lineage(chosen.join(approved, "video_id", "left_semi"))
     keys = chosen.select("video_id", "page_no")
     holes = keys.select("video_id", (F.col("page_no") + 1).alias("page_no")).join(
         keys, ["video_id", "page_no"], "left_anti"
