@@ -22,7 +22,8 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,15 +175,22 @@ def _linked(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return cut_lineage(_by_block(packed, compare, ["a", "b"]).select("a", "b"))
 
 
-def _in_blocks(members: DataFrame, group: str) -> DataFrame:
-    """``members`` with a ``block`` for each group; of a large group, one for each pair of its parts."""
-    parts = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+def _in_blocks(members: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
+    """``members`` of the groups in ``sizes`` (``group``, ``size``) with a ``block`` for each group; of
+    a large group, one for each pair of its parts."""
+    parts = sizes.select(group, F.ceil(F.col("size") / BLOCK).cast("int").alias("parts"))
     placed = members.join(parts, group).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     block = F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other"))
     return placed.withColumn("block", block).drop("parts", "part", "other")
 
 
+def _filter_of(spark: SparkSession, ids: DataFrame) -> Broadcast:
+    """Bloom filter of the hashes of ``least_id``, to spare most rows whose text another row stands for."""
+    hashes = ids.select(F.array(F.xxhash64("least_id")).alias("h"))
+    return spark.sparkContext.broadcast(bloom.seen(hashes, bloom.bits_for(ids.count())))
+
+
 def _sized(packed: bytes) -> tuple[int, bytes]:
     return int.from_bytes(packed[:8], "little"), packed[8:]
 
@@ -215,16 +223,20 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
     rows = described.select("id", "node", "n")
     nodes = cut_lineage(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.max("n").alias("n")))
 
+    stand = _filter_of(spark, nodes)
+
     def first_shingles(batches):
         for batch in batches:
-            shingles, first = _sets(batch.column(0), rank.value)
+            batch = batch.filter(pa.array(bloom.has(stand.value, batch.column(0).to_numpy())))
+            shingles, first = _sets(batch.column(1), rank.value)
             n = np.diff(first)
             short = n - (percent * n + 99) // 100 + (n > 0)
             at = np.arange(short.sum()) + np.repeat(first[:-1] - np.cumsum(short) + short, short)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(short)]), pa.int32()), _signed(shingles[at]))
             yield pa.RecordBatch.from_arrays([_signed(_nodes(shingles, first)), pa.array(n), lists], ["node", "n", "shingles"])
 
-    firsts = texts.select("text").mapInArrow(first_shingles, "node long, n long, shingles array<long>")
+    hashed = texts.select(F.xxhash64("id").alias("h"), "text")
+    firsts = hashed.mapInArrow(first_shingles, "node long, n long, shingles array<long>")
     total = nodes.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
     again = spark.sparkContext.broadcast(bloom.seen(firsts.select("shingles"), bloom.bits_for(total), again=True))
 
@@ -249,9 +261,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         """``node``, ``packed``: a text of each wanted node.  A filter of their least ids spares others."""
-        ids = wanted.select("node").distinct().join(nodes, "node").select(F.array(F.xxhash64("least_id")).alias("h"))
-        ids = cut_lineage(ids)
-        held = spark.sparkContext.broadcast(bloom.seen(ids, bloom.bits_for(ids.count())))
+        held = _filter_of(spark, cut_lineage(wanted.select("node").distinct().join(nodes, "node").select("least_id")))
 
         def build(batches):
             for batch in batches:
@@ -260,7 +270,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
                 packed = [len(t).to_bytes(8, "little") + pa.compress(t, codec="zstd", asbytes=True) for t in texts]
                 yield pa.RecordBatch.from_arrays([_signed(_nodes(*_sets(batch.column(1), rank.value))), pa.array(packed, pa.binary())], ["node", "packed"])
 
-        return texts.select(F.xxhash64("id").alias("h"), "text").mapInArrow(build, "node long, packed binary")
+        return hashed.mapInArrow(build, "node long, packed binary")
 
     # Step 1.  A leader is in each part of its block.
     led = entries.groupBy("node").agg(F.min("leader").alias("leader"))
@@ -277,17 +287,20 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
 
     # Step 2.  Shingles with the same texts are one block; one with many texts is cut in parts,
     # and each pair of parts is compared.
-    found = connected_components(links).select("node", F.col("component").alias("label"))
-    labelled = entries.drop("leader").join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    # Stored, so that Spark knows its size when it plans the join with all entries.
+    found = _stored(connected_components(links).select("node", F.col("component").alias("label")))
+    labelled = _stored(entries.drop("leader").join(found, "node", "left").withColumn("label", F.coalesce("label", "node")))
     same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.min("node").alias("least"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y")]
     open_ = labelled.groupBy("shingle").agg(*same, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     open_ = open_.groupBy("size", "x", "y", "least").agg(F.min("shingle").alias("shingle"))
-    members = _in_blocks(labelled.join(open_.select("shingle"), "shingle"), "shingle").select("block", "node", "label", "n", "place")
+    members = _in_blocks(labelled, open_, "shingle").select("block", "node", "label", "n", "place")
     members = cut_lineage(_by_block(members, lambda rows: _feasible(rows, percent), ["node", "label"]))
     # The same texts meet in many blocks.  Each is sent once, to all that it may be similar to.
     members = _close(members, signatures, percent)
     meet = connected_components(members, "node", "root").withColumnRenamed("component", "meet")
-    members = _in_blocks(members.select("node", "label").distinct().join(meet, "node"), "meet").select("block", "node", "label")
+    members = cut_lineage(members.select("node", "label").distinct().join(meet, "node"))
+    sizes = members.groupBy("meet").agg(F.count("*").alias("size"))
+    members = _in_blocks(members, sizes, "meet").select("block", "node", "label")
     links = _linked(members, texts_of(members), percent)
 
     links = links.unionByName(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
