@@ -244,10 +244,13 @@ def model_spans(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, pair
     yield from zip(text.tolist(), (starts[first] - offsets[text]).tolist(), (ends[last] - offsets[text]).tolist())
 
 
-def _long_hex(data: np.ndarray, least: int) -> np.ndarray:
-    """Where in the bytes runs of hexadecimal digits of at least ``least`` bytes start."""
-    edges = np.flatnonzero(np.diff(_KIND[4][data].astype(np.int8), prepend=0, append=0))
-    return edges[::2][edges[1::2] - edges[::2] >= least]
+def _long_hex(data: np.ndarray, offsets: np.ndarray, least: int) -> np.ndarray:
+    """Where runs of at least ``least`` hexadecimal digits start; a run ends with its text."""
+    digit, border = np.zeros(len(data) + 2, bool), np.zeros(len(data) + 1, bool)
+    digit[1:-1], border[offsets] = _KIND[4][data], True
+    starts = np.flatnonzero(digit[1:] & (border | ~digit[:-1]))
+    ends = np.flatnonzero(digit[:-1] & (border | ~digit[1:]))
+    return starts[ends - starts >= least]
 
 
 _ASSIGNED = [b"passw", b"secret", b"token", b"apikey", b"api_key"]
@@ -256,7 +259,7 @@ _ASSIGNED = [b"passw", b"secret", b"token", b"apikey", b"api_key"]
 def _with_patterns(data: np.ndarray, offsets: np.ndarray) -> set[int]:
     """Texts of a batch that may hold a match of ``PATTERNS``."""
     folded = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8).tobytes()
-    at = _long_hex(data, PATTERNS["hex"][2]).tolist()
+    at = _long_hex(data, offsets, PATTERNS["hex"][2]).tolist()
     for word in [*_ASSIGNED, b"akia"]:
         i = folded.find(word)
         while i >= 0:
