@@ -1,8 +1,9 @@
 """Quality by importance resampling.
 
 Two generative models over hashed words and word pairs are counted, one of texts known to be
-good and one of all texts.  A document's weight is the ratio of its probabilities under
-them.  Documents are drawn without replacement in proportion to their weights: Gumbel noise
+good and one of all labelled texts.  A document's weight is the ratio of its probabilities under
+them.  Words that no labelled text has say nothing about quality and have ratio 1, so that long
+texts, which hold many of them, are judged like short ones.  Documents are drawn without replacement in proportion to their weights: Gumbel noise
 is added to each log weight, and the largest sums win.
 """
 
@@ -38,28 +39,29 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int32), np.concatenate([text, text[1:][inside]])
 
 
-def log_ratios(docs: DataFrame, id_col: str, text_col: str, good_ids: DataFrame) -> np.ndarray:
-    """Log ratio of each bucket's probability in good texts to that in all texts.
+def log_ratios(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame) -> np.ndarray:
+    """Log ratio of each bucket's probability in good texts to that in all labelled texts.
 
-    ``good_ids`` has one column and a bounded number of rows; it is broadcast.
+    The count in good texts is compared with the one that the bucket's share of all labelled
+    texts makes one expect; both are smoothed by one, so few occurrences move the ratio little.
+    ``labels`` (``id``, ``good``) has one row per id and a bounded number of rows; it is broadcast.
     """
-    good = good_ids.toDF("good_id").distinct().withColumn("good", F.lit(True))
     marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(good), F.col("id") == F.col("good_id"), "left"
+        F.broadcast(labels.toDF("label_id", "good")), F.col("id") == F.col("label_id")
     )
 
     def tally(batches):
         out = np.zeros(2 * BUCKETS, np.int64)
         for batch in batches:
             bucket, text = _features(batch.column(0))
-            is_good = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
+            is_good = batch.column(1).to_numpy(zero_copy_only=False)
             out[:BUCKETS] += np.bincount(bucket, minlength=BUCKETS)
             out[BUCKETS:] += np.bincount(bucket[is_good[text]], minlength=BUCKETS)
         return out
 
-    counts = summed(marked.select("text", "good"), tally, 2 * BUCKETS) + 0.5
-    share = lambda c: np.log(c / c.sum())
-    return share(counts[BUCKETS:]) - share(counts[:BUCKETS])
+    labelled, good = summed(marked.select("text", "good"), tally, 2 * BUCKETS).reshape(2, BUCKETS)
+    expected = labelled * (good.sum() / max(1, labelled.sum()))
+    return np.log((good + 1) / (expected + 1))
 
 
 def with_log_weight(docs: DataFrame, text_col: str, ratios: np.ndarray, name: str) -> DataFrame:
@@ -108,8 +110,9 @@ def kth_largest(values: DataFrame, k: int) -> float | None:
 def resample(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame, most_labels: int = 20_000, seed: int = 0):
     """Weigh ``docs`` and find how large a document's key must be to be drawn.
 
-    ``labels`` has the columns ``id`` and ``good`` (boolean).  The model of good texts is fitted
-    to at most ``most_labels`` good ids, those with the smallest hashes.  As many documents are
+    ``labels`` has the columns ``id`` and ``good`` (boolean).  The models are fitted to
+    at most ``most_labels`` labelled ids, those with the smallest hashes; an id with both labels
+    is not good.  As many documents are
     drawn as the share of good labels makes one expect.  Returns the rows ``id``,
     ``log_weight``, ``key``, the least key that is drawn, and the ratios for ``with_log_weight``.
     Rows with the same id and text have the same key, and with the last key all rows that have
@@ -118,8 +121,8 @@ def resample(docs: DataFrame, id_col: str, text_col: str, labels: DataFrame, mos
     """
     known = labels.where("id IS NOT NULL AND good IS NOT NULL")
     share = known.agg(F.avg(F.col("good").cast("double"))).first()[0]
-    good = known.where("good").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(most_labels)
-    ratios = log_ratios(docs, id_col, text_col, good) if share else np.zeros(BUCKETS)
+    fitted = known.groupBy("id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("id"), "id").limit(most_labels)
+    ratios = log_ratios(docs, id_col, text_col, fitted) if share else np.zeros(BUCKETS)
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     weighed = with_log_weight(narrow, "text", ratios, "log_weight").select("id", "log_weight")
     keys = cut_lineage(weighed.withColumn("key", gumbel_key(F.col("log_weight"), F.col("id"), seed)))

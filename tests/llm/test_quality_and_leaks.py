@@ -21,6 +21,19 @@ def test_good_texts_are_drawn(spark):
     assert resample(docs.limit(0), "doc_id", "text", labels)[0].count() == 0
 
 
+def test_long_good_texts_without_a_label_are_drawn(spark):
+    rnd = random.Random(4)
+    word = lambda: f"w{int(rnd.paretovariate(0.6)) % 50_000}"
+    text = lambda i: " ".join(rnd.choice(["BUY", "NOW", "CLICK"]) for _ in range(8)) if i % 4 == 0 else " ".join(word() for _ in range(4000 if i % 10 == 1 else 100))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, i % 4 != 0) for i in range(300)], "id int, good boolean")
+    keys, least, _ = resample(docs, "doc_id", "text", labels)
+    drawn = {r.id for r in keys.collect() if r.key >= least}
+    for long in (True, False):
+        held_out = {i for i in range(300, 600) if i % 4 and (i % 10 == 1) == long}
+        assert len(drawn & held_out) >= 0.95 * len(held_out)
+
+
 def test_kth_largest(spark):
     values = [float(x) for x in [5, 5, 5, 1, 9, -3, 1e9, 1e-9, 0, 0]]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
