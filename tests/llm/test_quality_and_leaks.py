@@ -4,6 +4,7 @@ import random
 
 from reviewlake.llm.benchmark_leaks import benchmark_passages
 from reviewlake.llm.importance import kth_largest, resample
+from reviewlake.llm.jobs import good_labels
 
 
 def test_good_texts_are_drawn(spark):
@@ -34,6 +35,12 @@ def test_long_good_texts_without_a_label_are_drawn(spark):
         assert len(drawn & held_out) >= 0.95 * len(held_out)
 
 
+def test_toxic_texts_are_not_good(spark, tmp_path):
+    rows = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 0, 1), (5, 1, None), (6, None, 1), (7, None, 0)]
+    spark.createDataFrame(rows, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert {r.id: r.good for r in good_labels(spark, str(tmp_path)).collect()} == {1: True, 2: False, 3: False, 4: False, 5: True, 6: False, 7: None}
+
+
 def test_kth_largest(spark):
     values = [float(x) for x in [5, 5, 5, 1, 9, -3, 1e9, 1e-9, 0, 0]]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
