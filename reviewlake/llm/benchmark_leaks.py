@@ -3,11 +3,13 @@
 Each window of a document that is as long as an item gets a SimHash fingerprint of its word
 shingles.  Fingerprints within a Hamming radius of an item's are found through an index over
 blocks of their bits: of eight blocks, one at least differs in two bits or fewer.  These
-candidates are then compared by the exact weighted similarity of their shingles.
+candidates are then compared by the exact similarity of their shingles, counted with repeats.
+A shingle counts the same however many items hold it, so a match depends on the item alone.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -32,10 +34,8 @@ class _Items:
 
     words: int
     ids: list
-    sets: list[dict[int, float]]  # weight times count of each shingle
-    weights: dict[int, float]
+    sets: list[Counter[int]]  # count of each shingle
     known: np.ndarray  # sorted shingles
-    known_weights: np.ndarray
     lengths: np.ndarray  # in shingles
     prints: np.ndarray
     index: np.ndarray  # [block, value, items / 8]: the items within 2 bits
@@ -63,26 +63,20 @@ def _prepared(ids: list, texts: list[str]) -> list[_Items]:
         part = words_of(pa.array([texts[i] for i in which], pa.string()))
         shingles, first = shingle_hashes(part, size)
         lists = [shingles[a:b] for a, b in zip(first[:-1], first[1:])]
-        held, n = np.unique(np.concatenate([np.unique(x) for x in lists]), return_counts=True)
-        weights = dict(zip(held.tolist(), (1 / n).tolist()))
-        sets = []
-        for x in lists:
-            h, c = np.unique(x, return_counts=True)
-            sets.append({s: weights[s] * k for s, k in zip(h.tolist(), c.tolist())})
-        votes = np.stack([(_signs(x) * np.array([weights[s] for s in x.tolist()], np.float32)[:, None]).sum(0) for x in lists])
-        prints = _packed(votes)
+        sets = [Counter(x.tolist()) for x in lists]
+        prints = _packed(np.stack([_signs(x).sum(0) for x in lists]))
         index = np.zeros((8, 256, -(-len(which) // 8)), np.uint8)
         for item, value in enumerate(prints):
             for block in range(8):
                 index[block, value[block] ^ _near_values(), item >> 3] |= 128 >> (item & 7)
-        out.append(_Items(size, [ids[i] for i in which], sets, weights, held, 1 / n, np.array([len(x) for x in lists]), prints, index))
+        out.append(_Items(size, [ids[i] for i in which], sets, np.unique(shingles), np.array([len(x) for x in lists]), prints, index))
     return out
 
 
-def _similarity(a: dict[int, float], b: dict[int, float]) -> float:
-    """Weighted Jaccard: sum of the smaller weights over sum of the larger."""
-    both = sum(min(w, b[s]) for s, w in a.items() if s in b)
-    return both / (sum(a.values()) + sum(b.values()) - both)
+def _similarity(a: Counter[int], b: Counter[int]) -> float:
+    """Jaccard with repeats: sum of the smaller counts over sum of the larger."""
+    both = (a & b).total()
+    return both / (a.total() + b.total() - both)
 
 
 def _matches(words: Words, items: _Items, least: float):
@@ -92,19 +86,16 @@ def _matches(words: Words, items: _Items, least: float):
         return
     at = np.minimum(np.searchsorted(items.known, shingles), len(items.known) - 1)
     known = items.known[at] == shingles
-    weight = np.where(known, items.known_weights[at], 1.0)
     for text in np.unique(np.searchsorted(first, np.flatnonzero(known), side="right") - 1):
         a, b = first[text], first[text + 1]
-        h, w, k = shingles[a:b], weight[a:b], known[a:b]
-        total, shared = np.concatenate([[0], np.cumsum(w)]), np.concatenate([[0], np.cumsum(w * k)])
+        h, shared = shingles[a:b], np.concatenate([[0], np.cumsum(known[a:b])])
         for length in np.unique(np.minimum(items.lengths, b - a)):
-            sums = total[length:] - total[:-length]
             # The similarity is at most the share of the window that is in any item.
-            starts = np.flatnonzero(shared[length:] - shared[:-length] >= least * sums - 1e-9)
+            starts = np.flatnonzero(shared[length:] - shared[:-length] >= least * length - 1e-9)
             if not len(starts):
                 continue
-            votes = np.concatenate([np.zeros((1, 64)), np.cumsum(_signs(h[starts[0] : starts[-1] + length]) * w[starts[0] : starts[-1] + length, None], 0, np.float64)])
-            prints = _packed(np.round(votes[starts - starts[0] + length] - votes[starts - starts[0]], 6))
+            votes = np.concatenate([np.zeros((1, 64)), np.cumsum(_signs(h[starts[0] : starts[-1] + length]), 0, np.float64)])
+            prints = _packed(votes[starts - starts[0] + length] - votes[starts - starts[0]])
             near = np.zeros((len(starts), items.index.shape[2]), np.uint8)
             for block in range(8):
                 near |= items.index[block, prints[:, block]]
@@ -112,10 +103,7 @@ def _matches(words: Words, items: _Items, least: float):
             apart = np.bitwise_count(prints[window] ^ items.prints[item]).sum(1)
             close = (apart <= RADIUS) & (np.minimum(items.lengths[item], b - a) == length)
             for x, i in zip(starts[window[close]], item[close]):
-                held: dict[int, float] = {}
-                for s, v in zip(h[x : x + length].tolist(), w[x : x + length].tolist()):
-                    held[s] = held.get(s, 0.0) + v
-                if (similar := _similarity(held, items.sets[i])) >= least:
+                if (similar := _similarity(Counter(h[x : x + length].tolist()), items.sets[i])) >= least:
                     yield int(text), int(i), similar, int(x), int(length + items.words - 1)
 
 
@@ -123,8 +111,7 @@ def benchmark_passages(docs: DataFrame, id_col: str, text_col: str, items: DataF
     """``id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of the best window for
     each document and item that have one of at least ``least``.
 
-    A shingle is five words, or all words of a shorter item; its weight is one over the number
-    of items that hold it, or one.  Documents that are shorter than an item are one window.
+    A shingle is five words, or all words of a shorter item; all count the same.  Documents that are shorter than an item are one window.
     Rows with the same id are taken together.  Null and empty texts match nothing.  The items
     are looked for in blocks of ``ITEMS_AT_ONCE``, so what is sent to the tasks is bounded.
     """

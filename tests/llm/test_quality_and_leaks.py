@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from reviewlake.llm import benchmark_leaks
 from reviewlake.llm.benchmark_leaks import benchmark_passages
 from reviewlake.llm.importance import kth_largest, resample
 from reviewlake.llm.jobs import good_labels
@@ -48,10 +51,20 @@ def test_kth_largest(spark):
     assert kth_largest(df, 0) is None and kth_largest(df, 11) is None
 
 
-def weighted(a, b, df):
-    w = lambda s: 1 / df.get(s, 1)
+def alike(a, b):
     keys = set(a) | set(b)
-    return sum(w(s) * min(a.count(s), b.count(s)) for s in keys) / sum(w(s) * max(a.count(s), b.count(s)) for s in keys)
+    return sum(min(a.count(s), b.count(s)) for s in keys) / sum(max(a.count(s), b.count(s)) for s in keys)
+
+
+@pytest.mark.parametrize("at_once", [2, 4096])
+def test_changed_copy_of_an_item_that_others_repeat(spark, monkeypatch, at_once):
+    monkeypatch.setattr(benchmark_leaks, "ITEMS_AT_ONCE", at_once)
+    words = [f"w{i}" for i in range(60)]
+    items = spark.createDataFrame([(i, " ".join(words)) for i in range(5)], "item_id int, q string")
+    words[30] = "other"
+    docs = spark.createDataFrame([(1, "before " + " ".join(words) + " after")], "doc_id int, text string")
+    got = {r.item_id: r.similarity for r in benchmark_passages(docs, "doc_id", "text", items, "item_id", "q").collect()}
+    assert got == pytest.approx(dict.fromkeys(range(5), 51 / 61))
 
 
 def test_passages_match_all_windows(spark):
@@ -72,16 +85,12 @@ def test_passages_match_all_windows(spark):
     got = {(r.id, r.item_id): r.similarity for r in benchmark_passages(df, "doc_id", "text", spark.createDataFrame(items, "item_id int, q string"), "item_id", "q").collect()}
     grams = lambda w, k: [tuple(w[i : i + k]) for i in range(len(w) - k + 1)] or [tuple(w)] * bool(w)
     sets = {i: grams(q.split(), min(5, len(q.split()))) for i, q in items if q}
-    many = {}
-    for s in sets.values():
-        for x in set(s):
-            many[x] = many.get(x, 0) + 1
     want = {}
     for i, text, _ in docs:
         for item, shingles in sets.items():
             g = grams((text or "").lower().split(), len(shingles[0]))
             n = min(len(shingles), len(g))
-            best = max((weighted(g[a : a + n], shingles, many) for a in range(len(g) - n + 1)), default=0) if n else 0
+            best = max((alike(g[a : a + n], shingles) for a in range(len(g) - n + 1)), default=0) if n else 0
             if best >= 0.75:
                 want[i, item] = best
     assert set(got) == set(want)
