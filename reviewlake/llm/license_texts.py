@@ -1,4 +1,9 @@
-"""Licence texts and standard notices that the licence scan knows, by SPDX identifier."""
+"""Licence texts and standard notices that the licence scan knows, by SPDX identifier.
+
+Long texts lie in the folder ``licenses``, one file for each identifier.
+"""
+
+from pathlib import Path
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -31,6 +36,25 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
 OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+#: Lines above a text that name the licence; files have all, some or none of them.
+_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+#: How many such lines the text in the folder begins with.
+_TITLE_LINES = {"Apache-2.0": 3, "Artistic-1.0-Perl": 1, "BSD-3-Clause": 0, "CC0-1.0": 2, "MPL-2.0": 1}
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _forms(text: str, titles: int) -> list[str]:
+    """The text with all, some and none of its title lines, each with and without what follows its terms."""
+    lines = [line for line in text.splitlines() if any(map(str.isalnum, line))]
+    wholes = ["\n".join(lines[k:]) for k in range(titles + 1)]
+    return wholes + [whole[: whole.index(_END) + len(_END)] for whole in wholes if _END in whole]
+
+
 #: (identifier, text); an identifier may have several texts.
 KNOWN = [
     (
@@ -97,3 +121,9 @@ limitations under the License.""",
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
+KNOWN += [(name, f"{title}\n\n{text}") for name, text in KNOWN if "\n" in text for title in _TITLES.get(name, ())]
+KNOWN += [
+    (file.stem, text)
+    for file in sorted(Path(__file__).with_name("licenses").glob("*.txt"))
+    for text in _forms(file.read_text("utf-8"), _TITLE_LINES.get(file.stem, 2))
+]

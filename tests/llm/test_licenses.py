@@ -1,5 +1,8 @@
 """Licences in made-up documents."""
 
+from pathlib import Path
+
+from reviewlake.llm import license_texts
 from reviewlake.llm.license_scan import scan_licenses
 from reviewlake.llm.license_texts import KNOWN
 
@@ -31,3 +34,17 @@ def test_own_licenses_and_empty_tables(spark):
     assert scan_licenses(df, "doc_id", "text", own).first().text_license == "House"
     assert scan_licenses(df, "doc_id", "text", own.limit(0)).first().text_license is None
     assert scan_licenses(df.limit(0), "doc_id", "text").count() == 0
+
+
+def test_full_texts_with_and_without_title(spark):
+    folder = Path(license_texts.__file__).with_name("licenses")
+    rows = [(f.stem, f.read_text("utf-8")) for f in folder.glob("*.txt")]
+    apache = dict(rows)["Apache-2.0"]
+    terms = apache[apache.index("TERMS AND CONDITIONS FOR USE") : apache.index("APPENDIX")]
+    gpl = dict(rows)["GPL-3.0-only"]
+    rows += [("Apache-2.0", terms), ("GPL-3.0-only", gpl[gpl.index("Copyright (C)") :])]
+    rows += [("MIT", f"{title}\n\nCopyright (c) 2020 Some One\n\n{KNOWN[0][1]}\n") for title in ("MIT License", "The MIT License (MIT)")]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, name string, text string")
+    got = {r.id: r.text_license for r in scan_licenses(df, "doc_id", "text").collect()}
+    assert got == {i: name for i, (name, _) in enumerate(rows)}
+    assert {"Apache-2.0", "GPL-2.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in rows}
