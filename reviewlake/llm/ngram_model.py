@@ -5,10 +5,12 @@ word, how often it occurs at all, and one share for every word.  The mixture wei
 on how often the word before occurs.  Expectation-maximisation learns them from counts that
 leave out the occurrence in question.
 
-Counts of frequent words, a list of bounded size, are sent to all tasks.  Pairs and rarer words
+Counts of frequent words, a list of bounded size, are sent to all tasks.  Pairs of listed words
 meet the other occurrences of their kind in one shuffle, packed: a row holds thousands of
-sorted keys and the texts they come from.  Where a kind's occurrences meet they are counted and
-scored at once; a second shuffle brings each text's sums together.
+sorted keys and the texts they come from.  Rarer words first meet their own kind, which counts
+them, and then all that follows the same word.  So every word and pair has its exact count,
+however large the list is.  The pairs are kept where they met: the weights are learned from all
+of them, and then each is scored.  A last shuffle brings each text's sums together.
 """
 
 from __future__ import annotations
@@ -30,12 +32,12 @@ from reviewlake.session import cut_lineage
 LISTED = 1 << 19
 #: Tokens that meet in one place, and that a task packs at a time.
 TOKENS_TOGETHER, TOKENS_PACKED = 4_000_000, 1_000_000
-#: Weights are learned from pairs whose hash leaves no rest by this.
-LEARN_FROM = 16
 BUCKETS = 12
 _END = np.uint64(0x656E64)
 _LEVELS = 64
-_PAIR, _RARE = 0, 1
+_PAIR, _RARE, _OWN, _SUMS = range(4)
+#: Words are numbered by their place in the list; others by their hash, with this bit set.
+_UNLISTED = np.uint64(1 << 63)
 
 
 @dataclass
@@ -47,13 +49,8 @@ class Vocabulary:
     texts: int
 
     def __post_init__(self):
-        unlisted = self.tokens - int(self.counts.sum())
-        #: Words beyond the list share their part evenly, one word never seen among them.
-        rare = unlisted / max(1, self.tokens) / (self.distinct - len(self.counts) + 1)
-        self.share = np.append(self.counts / max(1, self.tokens), rare)
         #: By place in the list; the last place is the start of a text.
         self.context = np.append(self.counts, self.texts).astype(np.float64)
-        self.bucket = np.minimum(BUCKETS - 1, np.log2(np.maximum(self.context, 1)) / 2).astype(np.int64)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Place in the list, or its length for words that are not listed."""
@@ -111,16 +108,13 @@ def _unpacked(x: bytes, kind, n: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(x, n * np.dtype(kind).itemsize, codec="zstd"), kind)
 
 
-def _keys(tokens: np.ndarray, text: np.ndarray, words: Vocabulary):
-    """Place of each token's word and of the word before it, and a number for the pair."""
+def _numbered(tokens: np.ndarray, text: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each token's word and of the word before it."""
     place = words.places(tokens)
-    before = np.full(len(tokens), len(words.hashes))
-    before[1:] = place[:-1]
-    first = np.diff(text, prepend=-1) > 0
-    known = first | (before < len(words.hashes))
-    before[first] = len(words.hashes)
-    word = np.where(place < len(words.hashes), place.astype(np.uint64), np.uint64(1 << 43) | (tokens >> np.uint64(21)))
-    return place, before, known, (before.astype(np.uint64) << np.uint64(44)) | word
+    word = np.where(place < len(words.hashes), place.astype(np.uint64), _UNLISTED | (tokens >> np.uint64(1)))
+    before = np.roll(word, 1)
+    before[np.diff(text, prepend=-1) > 0] = len(words.hashes)
+    return word, before
 
 
 def _split(keys: np.ndarray, owners: np.ndarray, parts: int):
@@ -133,52 +127,172 @@ def _split(keys: np.ndarray, owners: np.ndarray, parts: int):
         yield int(k), int(b - a), _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(owners[a:b])
 
 
-def _pair_parts(keys: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the word before and of the word, from pair numbers."""
-    word = keys & np.uint64((1 << 44) - 1)
-    return (keys >> np.uint64(44)).astype(np.int64), np.minimum(word, np.uint64(len(words.hashes))).astype(np.int64)
+def _split_rare(found: np.ndarray, by: np.ndarray, parts: int):
+    """``part, n, columns`` for each part of the columns ``found``, dealt by the words ``by``."""
+    part = (mix(by) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    edge = np.searchsorted(part[order], np.arange(parts + 1))
+    for k in np.flatnonzero(np.diff(edge)):
+        yield int(k), int(edge[k + 1] - edge[k]), _packed(found[:, order[edge[k] : edge[k + 1]]])
+
 
+def _unpacked_rare(held: list) -> np.ndarray:
+    """Columns: word before, word, its count, first row of the stretch, and text with its mark."""
+    return np.concatenate([_unpacked(a, np.uint64, 5 * n).reshape(5, n) for _, n, a, _ in held], 1)
 
-def learned_weights(texts: DataFrame, words: Vocabulary, parts: int, rounds: int = 50) -> np.ndarray:
-    """Weights of the three estimates for each bucket of contexts."""
-    sent = texts.sparkSession.sparkContext.broadcast(words)
+
+@dataclass
+class _Met:
+    """Occurrences of pairs that met in one part, and the counts of the distinct pairs."""
+
+    which: np.ndarray  # distinct pair of each occurrence
+    owner: np.ndarray  # text of each occurrence, counted through all stretches
+    first_rows: np.ndarray  # of the stretches
+    sizes: np.ndarray  # texts of each stretch, up to the last that has a pair here
+    seen: np.ndarray  # how often each pair occurs in the texts learned from
+    context: np.ndarray  # how often its first word does
+    word: np.ndarray  # how often its second word does
+    unlisted: np.ndarray  # whether the second word is not in the list
+
+
+def _met(kind: int, held: list, words: Vocabulary) -> _Met:
+    listed = len(words.hashes)
+    if kind == _PAIR:
+        flagged = np.concatenate([_unpacked(b, np.uint32, n) for _, n, _, b in held])
+        first_rows, lengths = np.array([first for first, *_ in held]), np.array([n for _, n, *_ in held])
+        sizes = np.maximum.reduceat(flagged, np.cumsum(lengths) - lengths).astype(np.int64) // 2 + 1
+        start = np.repeat((np.cumsum(sizes) - sizes).astype(np.uint32), lengths)
+        keys = np.concatenate([np.cumsum(_unpacked(a, np.uint64, n), dtype=np.uint64) for _, n, a, _ in held])
+        keys, which = np.unique(keys, return_inverse=True)
+        seen = np.bincount(which[flagged % 2 == 1], minlength=len(keys))
+        context = words.context[(keys >> np.uint64(32)).astype(np.int64)]
+        word = words.counts[(keys & np.uint64((1 << 32) - 1)).astype(np.int64)]
+        unlisted = np.zeros(len(keys), bool)
+    else:
+        before, after, count, first, flagged = _unpacked_rare(held)
+        first_rows, stretch = np.unique(first.astype(np.int64), return_inverse=True)
+        sizes = np.zeros(len(first_rows), np.int64)
+        np.maximum.at(sizes, stretch, (flagged // 2).astype(np.int64) + 1)
+        start = (np.cumsum(sizes) - sizes).astype(np.uint64)[stretch]
+        _, at, which = np.unique(mix(before) * np.uint64(3) + after, return_index=True, return_inverse=True)
+        seen = np.bincount(which[flagged % 2 == 1], minlength=len(at))
+        _, group = np.unique(before, return_inverse=True)
+        followed = np.bincount(group, weights=flagged % 2)[group[at]]
+        before, after, count = before[at], after[at], count[at]
+        place = lambda x: np.minimum(x, np.uint64(listed)).astype(np.int64)
+        context = np.where(before < _UNLISTED, words.context[place(before)], followed)
+        unlisted = after >= _UNLISTED
+        word = np.where(unlisted, count, np.append(words.counts, 0)[place(after)])
+    return _Met(which, (start + flagged // 2).astype(np.int32), first_rows, sizes, seen, context, word, unlisted)
+
+
+def _groups(batches):
+    """``kind`` and rows ``first_row, n, keys, owners`` of each part, from rows sorted by both."""
+    now, held = None, []
+    for batch in batches:
+        for part, kind, *row in zip(*(c.to_pylist() for c in batch.columns[:6])):
+            if (part, kind) != now and held:
+                yield now[1], held
+                held = []
+            now = (part, kind)
+            held.append(row)
+    if held:
+        yield now[1], held
+
+
+def _bucket(context: np.ndarray) -> np.ndarray:
+    return np.minimum(BUCKETS - 1, np.log2(np.maximum(context, 1)) / 2).astype(np.int64)
+
+
+def met_pairs(docs: DataFrame, id_col: str, text_col: str, held_out, words: Vocabulary, parts: int) -> DataFrame:
+    """Rows of packed pairs, all occurrences of a pair and of an unlisted first word in one part;
+    and for each stretch of texts a row with its ids and first sums."""
+    sent = docs.sparkSession.sparkContext.broadcast(words)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
+    id_type = docs.select(id_col).limit(0).toArrow().schema.field(0).type
+    fields = ["part", "kind", "first_row", "n", "keys", "owners", "ids", "held_out"]
+    schema = T.StructType([T.StructField(f, T.LongType()) for f in fields[:4]] + [T.StructField(f, T.BinaryType()) for f in fields[4:6]])
+    schema = schema.add("ids", T.ArrayType(docs.schema[id_col].dataType)).add("held_out", T.ArrayType(T.BooleanType()))
+    arrow = pa.schema([*[(f, pa.int64()) for f in fields[:4]], *[(f, pa.binary()) for f in fields[4:6]], ("ids", pa.list_(id_type)), ("held_out", pa.list_(pa.bool_()))])
+    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
     def send(batches):
+        def flushed(held):
+            batch = pa.Table.from_batches(held).combine_chunks()
+            ids, text, out_of = batch["id"].to_pylist(), batch["text"].combine_chunks(), batch["held_out"].to_numpy()
+            words = sent.value
+            tokens, owner = _tokens(text)
+            word, before = _numbered(tokens, owner, words)
+            flagged = (owner * 2 + ~out_of[owner]).astype(np.uint32)
+            first = batch["row"][0].as_py()
+            listed = word < _UNLISTED
+            logs = np.append(np.log10(words.counts + 0.5), 0.0)[np.minimum(word, np.uint64(len(words.counts))).astype(np.int64)]
+            count = lambda w=None: np.bincount(owner, weights=w, minlength=len(ids))
+            sums = np.stack([count(), count(listed), count(logs), np.zeros(len(ids))])
+            rows = [(int(first) % parts, _OWN, first, len(ids), _packed(sums), None, ids, out_of.tolist())]
+            both = listed & (before < _UNLISTED)
+            rows += [(k, _PAIR, first, n, a, b, None, None) for k, n, a, b in _split(before[both] << np.uint64(32) | word[both], flagged[both], parts)]
+            word, before, flagged = word[~both], before[~both], flagged[~both]
+            found = np.stack([before, word, np.zeros_like(word), np.full_like(word, first), flagged.astype(np.uint64)])
+            rows += [(k, _RARE, first, n, a, None, None, None) for k, n, a in _split_rare(found, np.where(word < _UNLISTED, before, word), parts)]
+            return batch_of(rows)
+
+        held, size = [], 0
         for batch in batches:
-            tokens, text = _tokens(batch.filter(pa.compute.invert(batch.column(1))).column(0))
-            _, _, known, keys = _keys(tokens, text, sent.value)
-            keys = keys[known & (mix(keys ^ np.uint64(1)) % np.uint64(LEARN_FROM) == 0)]
-            rows = list(_split(keys, np.zeros(len(keys), np.uint8), parts))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*[r[:3] for r in rows])], ["part", "n", "keys"])
+            held.append(batch)
+            size += batch.nbytes
+            if size > 6 * TOKENS_PACKED:
+                yield flushed(held)
+                held, size = [], 0
+        if held:
+            yield flushed(held)
 
-    def tally(batches):
-        out = np.zeros(size, np.int64)
+    def count_rare(batches):
+        """Unlisted words get their counts, and go on to where the word before them is counted."""
+        held, now = [], None
 
-        def add(held):
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            before, word = _pair_parts(keys, sent.value)
-            rest = (n - 1) / np.maximum(1, sent.value.context[before] - 1)
-            # Levels of half a power of two; the last one is for 0.
-            level = lambda x: np.where(x > 0, np.clip(np.round(-2 * np.log2(np.maximum(x, 1e-300))), 0, _LEVELS - 2), _LEVELS - 1).astype(np.int64)
-            cell = (sent.value.bucket[before] * _LEVELS + level(rest)) * _LEVELS + level(sent.value.share[word])
-            out[:] += np.bincount(cell, weights=n, minlength=size).astype(np.int64)
+        def counted(held):
+            found = _unpacked_rare(held)
+            before, word, _, _, flagged = found
+            _, which = np.unique(word, return_inverse=True)
+            found[2] = np.bincount(which, weights=flagged % 2)[which]
+            return batch_of([(k, _RARE, 0, n, a, None, None, None) for k, n, a in _split_rare(found, np.where(before < _UNLISTED, word, before), parts)])
 
-        now, held = None, []
         for batch in batches:
-            for part, n, keys in zip(*(c.to_pylist() for c in batch.columns)):
+            rare = np.array(batch.column(1)) == _RARE
+            if not rare.all():
+                yield batch.filter(pa.array(~rare))
+            for part, _, *row in zip(*(c.to_pylist() for c in batch.filter(pa.array(rare)).columns[:6])):
                 if part != now and held:
-                    add(held)
+                    yield counted(held)
                     held = []
                 now = part
-                held.append(np.cumsum(_unpacked(keys, np.uint64, n), dtype=np.uint64))
+                held.append(row)
         if held:
-            add(held)
+            yield counted(held)
+
+    together = lambda df: df.repartition(parts, "part").sortWithinPartitions("part", "kind")
+    met = cut_lineage(together(rows.mapInArrow(send, schema)).mapInArrow(count_rare, schema))
+    return met.where(F.col("kind") != _RARE).unionByName(together(met.where(F.col("kind") == _RARE)))
+
+
+def learned_weights(pairs: DataFrame, words: Vocabulary, rounds: int = 50) -> np.ndarray:
+    """Weights of the three estimates for each bucket of contexts, from all of ``met_pairs``."""
+    sent = pairs.sparkSession.sparkContext.broadcast(words)
+
+    def tally(batches):
+        out = np.zeros(size, np.int64)
+        # Levels of half a power of two; the last one is for 0.
+        level = lambda x: np.where(x > 0, np.clip(np.round(-2 * np.log2(np.maximum(x, 1e-300))), 0, _LEVELS - 2), _LEVELS - 1).astype(np.int64)
+        for kind, held in _groups(batches):
+            met = _met(kind, held, sent.value)
+            rest = (met.seen - 1) / np.maximum(1, met.context - 1)
+            cell = (_bucket(met.context) * _LEVELS + level(rest)) * _LEVELS + level(met.word / max(1, sent.value.tokens))
+            out += np.bincount(cell, weights=met.seen, minlength=size).astype(np.int64)
         return out
 
     size = BUCKETS * _LEVELS * _LEVELS
-    rows = texts.mapInArrow(send, "part long, n long, keys binary").repartition(parts, "part").sortWithinPartitions("part")
-    counts = summed(rows, tally, size).reshape(BUCKETS, _LEVELS, _LEVELS)
+    counts = summed(pairs.where(F.col("kind") != _OWN), tally, size).reshape(BUCKETS, _LEVELS, _LEVELS)
     value = np.append(2.0 ** (-np.arange(_LEVELS - 1) / 2), 0.0)
     estimates = np.stack(np.broadcast_arrays(value[:, None], value[None, :], 1 / (words.distinct + 1)))
     weights = np.full((BUCKETS, 3), 1 / 3)
@@ -201,95 +315,40 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out, listed: i
     occur in the texts learned from, and ``log_counts`` sums log10(count + 0.5) over all tokens.
     A null text counts as empty, which is an end alone.
 
-    After a word beyond the list of frequent words the pair estimate is left out: such words are
-    too rare to tell what follows them.
+    After a word that the texts learned from don't have, the pair estimate is left out.
     """
     spark = docs.sparkSession
-    held = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    texts = docs.select(F.col(text_col).alias("text"), held)
-    words = vocabulary(texts, listed)
+    held = F.coalesce(held_out, F.lit(False))
+    words = vocabulary(docs.select(F.col(text_col).alias("text"), held.alias("held_out")), listed)
     parts = max(1, -(-words.tokens // TOKENS_TOGETHER))
-    weights = learned_weights(texts, words, parts)
-    sent = spark.sparkContext.broadcast((words, weights))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), held)
+    pairs = met_pairs(docs, id_col, text_col, held, words, parts)
+    sent = spark.sparkContext.broadcast((words, learned_weights(pairs, words)))
     id_type = docs.select(id_col).limit(0).toArrow().schema.field(0).type
-    fields = ["part", "kind", "first_row", "n", "keys", "owners", "ids", "held_out"]
-    schema = T.StructType([T.StructField(f, T.LongType()) for f in fields[:4]] + [T.StructField(f, T.BinaryType()) for f in fields[4:6]])
-    schema = schema.add("ids", T.ArrayType(docs.schema[id_col].dataType)).add("held_out", T.ArrayType(T.BooleanType()))
-    arrow = pa.schema([*[(f, pa.int64()) for f in fields[:4]], *[(f, pa.binary()) for f in fields[4:6]], ("ids", pa.list_(id_type)), ("held_out", pa.list_(pa.bool_()))])
-
-    def send(batches):
-        """Rows of packed keys, and for each stretch of texts a row with its ids and first sums."""
-
-        def flushed(held):
-            batch = pa.Table.from_batches(held).combine_chunks()
-            ids, text, out_of = batch["id"].to_pylist(), batch["text"].combine_chunks(), batch["held_out"].to_numpy()
-            words, weights = sent.value
-            tokens, owner = _tokens(text)
-            place, before, known, keys = _keys(tokens, owner, words)
-            flagged = (owner * 2 + ~out_of[owner]).astype(np.uint32)
-            first = batch["row"][0].as_py()
-            rare = place == len(words.hashes)
-            # What follows a word that is not listed is scored here.
-            alone = np.log10(weights[0, 1:] @ np.stack([words.share[place], np.full(len(place), 1 / (words.distinct + 1))]) / weights[0, 1:].sum())
-            listed = np.append(np.log10(words.counts + 0.5), 0.0)[place]
-            count = lambda w=None: np.bincount(owner, weights=w, minlength=len(ids))
-            sums = np.stack([count(), count(~rare), count(listed), count(np.where(known, 0, alone))])
-            rows = [(int(first) % parts, 2, first, len(ids), _packed(sums), None, ids, out_of.tolist())]
-            for kind, which, values in ((_PAIR, known, keys), (_RARE, rare, tokens)):
-                rows += [(k, kind, first, n, a, b, None, None) for k, n, a, b in _split(values[which], flagged[which], parts)]
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
-
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size > 6 * TOKENS_PACKED:
-                yield flushed(held)
-                held, size = [], 0
-        if held:
-            yield flushed(held)
+    arrow = pairs.limit(0).toArrow().schema
 
     def score(batches):
-        """For each stretch of texts the sums that a part's keys add to it."""
+        """For each stretch of texts the sums that a part's pairs add to it."""
 
         def added(kind, held):
             words, weights = sent.value
-            keys, at, flagged, stretch = [], [], [], []
-            for first, n, a, b in held:
-                keys.append(np.cumsum(_unpacked(a, np.uint64, n), dtype=np.uint64))
-                flagged.append(_unpacked(b, np.uint32, n))
-                stretch.append((first, int(flagged[-1].max() // 2) + 1))
-            at = np.cumsum([0] + [n for _, n in stretch])
-            owner = np.concatenate([f // 2 + a for f, a in zip(flagged, at)])
-            learn = np.concatenate(flagged) % 2
-            keys, which = np.unique(np.concatenate(keys), return_inverse=True)
-            count = np.bincount(which, weights=learn)
+            met = _met(kind, held, words)
+            bucket = _bucket(met.context)
+            chance = weights[bucket, 0] * met.seen
+            chance /= np.maximum(1, met.context)
+            chance += weights[bucket, 1] * met.word / max(1, words.tokens)
+            chance += weights[bucket, 2] / (words.distinct + 1)
+            chance[met.context == 0] /= weights[0, 1:].sum()
+            at = np.concatenate([[0], np.cumsum(met.sizes)])
+            total = lambda x: np.bincount(met.owner, weights=x[met.which], minlength=at[-1])
             sums = np.zeros((4, at[-1]))
-            if kind == _PAIR:
-                before, word = _pair_parts(keys, words)
-                w = weights[words.bucket[before]]
-                chance = w[:, 0] * count / np.maximum(1, words.context[before]) + w[:, 1] * words.share[word] + w[:, 2] / (words.distinct + 1)
-                sums[3] = np.bincount(owner, weights=np.log10(chance)[which], minlength=at[-1])
-            else:
-                sums[1] = np.bincount(owner, weights=(count > 0)[which], minlength=at[-1])
-                sums[2] = np.bincount(owner, weights=np.log10(count + 0.5)[which], minlength=at[-1])
-            rows = [(0, 3, first, n, _packed(sums[:, a : a + n]), None, None, None) for (first, n), a in zip(stretch, at)]
+            if kind == _RARE:
+                sums[1], sums[2] = total(met.unlisted & (met.word > 0)), total(np.where(met.unlisted, np.log10(met.word + 0.5), 0))
+            sums[3] = total(np.log10(chance, out=chance))
+            rows = [(0, _SUMS, int(first), int(n), _packed(sums[:, a : a + n]), None, None, None) for first, n, a in zip(met.first_rows, met.sizes, at)]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
-        now, held = None, []
-        for batch in batches:
-            own = np.array(batch.column(1)) == 2
-            if own.any():
-                yield batch.filter(pa.array(own))
-            for part, kind, first, n, a, b in zip(*(c.to_pylist() for c in batch.filter(pa.array(~own)).columns[:6])):
-                if (part, kind) != now and held:
-                    yield added(now[1], held)
-                    held = []
-                now = (part, kind)
-                held.append((first, n, a, b))
-        if held:
-            yield added(now[1], held)
+        for kind, held in _groups(batches):
+            yield added(kind, held)
 
     result = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType())])
     for name, kind in (("n_tokens", T.LongType()), ("n_known", T.LongType()), ("log_counts", T.DoubleType()), ("score", T.DoubleType())):
@@ -314,5 +373,5 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out, listed: i
         if own:
             yield texts_of(*own, sums)
 
-    met = rows.mapInArrow(send, schema).repartition(parts, "part").sortWithinPartitions("part", "kind").mapInArrow(score, schema)
-    return met.repartition("first_row").sortWithinPartitions("first_row", "kind", "keys").mapInArrow(combine, result), words
+    sums = pairs.where(F.col("kind") != _OWN).mapInArrow(score, pairs.schema).unionByName(pairs.where(F.col("kind") == _OWN))
+    return sums.repartition("first_row").sortWithinPartitions("first_row", "kind", "keys").mapInArrow(combine, result), words

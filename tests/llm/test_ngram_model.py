@@ -45,13 +45,29 @@ def test_counts_and_scores(spark, monkeypatch, listed):
 
 
 @pytest.mark.parametrize("listed", [5, 20, 10_000])
-def test_estimates_add_up_to_one(spark, listed):
-    texts = spark.createDataFrame([(t, i is not None and i % 5 == 1) for i, t in made_up(200)], "text string, held_out boolean")
-    words = ngram_model.vocabulary(texts, listed)
-    unlisted = words.distinct - len(words.counts) + 1  # a word never seen is one of these
+def test_scores_match_exact_counts_of_all_words(spark, monkeypatch, listed):
+    monkeypatch.setattr(ngram_model, "TOKENS_TOGETHER", 3000)
+    docs = made_up(300)
+    df = spark.createDataFrame([(k, t, i is not None and i % 5 == 1) for k, (i, t) in enumerate(docs)], "k int, text string, held_out boolean").repartition(3)
+    words = ngram_model.vocabulary(df.select("text", "held_out"), listed)
     assert len(words.counts) <= listed
-    assert words.share[:-1].sum() + unlisted * words.share[-1] == pytest.approx(1 + (words.distinct == len(words.counts)) * words.share[-1])
-    assert ngram_model.learned_weights(texts, words, 2).sum(1) == pytest.approx(1)
+    weights = ngram_model.learned_weights(ngram_model.met_pairs(df, "k", "text", F.col("held_out"), words, 3), words)
+    assert weights.sum(1) == pytest.approx(1)
+    texts = [["start", *(t or "").lower().split(), None] for _, t in docs]
+    learned = [t for (i, _), t in zip(docs, texts) if i is None or i % 5 != 1]
+    count = Counter(w for t in learned for w in t[1:])
+    context = Counter(w for t in learned for w in t[:-1])
+    pairs = Counter(p for t in learned for p in zip(t, t[1:]))
+
+    def chance(v, w):
+        a, b, c = weights[min(ngram_model.BUCKETS - 1, int(math.log2(max(1, context[v])) / 2))]
+        a = a if context[v] else 0
+        return (a * pairs[v, w] / max(1, context[v]) + b * count[w] / words.tokens + c / (len(count) + 1)) / (a + b + c)
+
+    for v in ["start", "never seen", *[w for w in count if w]]:
+        assert sum(chance(v, w) for w in [*count, "never seen"]) == pytest.approx(1)
+    got = {r.id: r.score for r in ngram_model.score_texts(df, "k", "text", F.col("held_out"), listed)[0].collect()}
+    assert got == pytest.approx({k: sum(math.log10(chance(*p)) for p in zip(t, t[1:])) for k, t in enumerate(texts)})
 
 
 def test_no_texts(spark):
