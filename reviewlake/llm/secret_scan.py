@@ -196,13 +196,15 @@ def viterbi(score: np.ndarray, line: np.ndarray, pairs: np.ndarray) -> np.ndarra
     """The best tags of every line.
 
     A line is left out if tags other than "outside" can't gain anything there: each such token
-    gains its score and the best pair that leads to it at most, and a secret's end adds the
-    best pair that leads out again.
+    gains its score and the best pair that leads to it at most, which a line's first token does
+    without, and what leading out again may add.
     """
     rest = pairs - pairs[OUTSIDE, OUTSIDE]
-    gain = np.maximum(score[:, BEGIN] + rest[:, BEGIN].max(), score[:, INSIDE] + rest[:, INSIDE].max()) - score[:, OUTSIDE]
-    number = np.cumsum(np.diff(line, prepend=line[0]) != 0)
-    may = np.bincount(number, weights=np.maximum(gain, 0)) + min(0.0, float(rest[1:, OUTSIDE].max())) > 0
+    first = np.diff(line, prepend=line[0] - 1) != 0
+    enter = np.where(first[:, None], 0, rest[:, 1:].max(0))
+    gain = (score[:, 1:] + enter).max(1) - score[:, OUTSIDE] + max(0.0, float(rest[1:, OUTSIDE].max()))
+    number = np.cumsum(first) - 1
+    may = np.bincount(number, weights=np.maximum(gain, 0)) > 0
     tags = np.zeros(len(score), np.int64)
     used = np.flatnonzero(may[number])
     if not len(used):
