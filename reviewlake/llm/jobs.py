@@ -1,7 +1,7 @@
 """The operators of this package over the document tables of a folder.
 
 Every job is a function of the session and the folder that holds ``documents.parquet``,
-``pages.parquet``, ``labels.parquet`` and ``benchmark.parquet``.
+``pages.parquet``, ``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from reviewlake.llm import (
     ngram_model,
     secret_scan,
     similar_texts,
+    source_divergence,
     source_mix,
+    vector_search,
     warc,
 )
 from reviewlake.session import cut_lineage, scratch_path, tune
@@ -142,3 +144,14 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its distinct shingles, and the smallest id of the documents it is linked with."""
     return similar_texts.similar_groups(_table(spark, root, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For each hundredth vector: the ten others with the largest inner products."""
+    return vector_search.nearest(_table(spark, root, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0, k=10)
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Per language and source: how its use of words differs from that of the other sources, and
+    which terms it has more of than the language."""
+    return source_divergence.audit_sources(_table(spark, root, "documents"), "text", "lang", "source")
