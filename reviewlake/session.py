@@ -78,6 +78,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read again.
+
+    Like a checkpoint this cuts lineage, but it takes less room, columns can be read apart, and
+    Spark knows the table's size when it plans a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
 
