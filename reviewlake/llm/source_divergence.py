@@ -1,91 +1,177 @@
 """How differently the sources of each language use words.
 
 Texts are taken apart in two steps.  First each document is split at blanks into chunks, which
-are counted where they lie; then each chunk that occurs anywhere is searched for terms once, and
-its terms are joined back to its counts.  Punctuation makes many chunks of one term, but far
-fewer than there are words to search.
+are counted where they lie.  Then the counts of each chunk meet, wherever they come from, so that
+a chunk is searched for terms once, and its terms take over its counts.  Punctuation makes many
+chunks of one term, but far fewer than there are words to search.
 
-A language keeps the terms of at least ``least_docs`` of its documents.  To decide that, a block
-of texts names at most that many documents for a chunk, so frequent words cost no more than rare
-ones and the result is still exact.
+A language keeps the terms of at least ``least_docs`` of its documents.  To decide that, no more
+than that many documents of a source are named for a chunk, so frequent words cost no more than
+rare ones and the result is still exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.words import text_bytes
 from reviewlake.session import stored
 
-#: A term is a run of letters A-Z and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCS = 3
 TOP_TERMS = 200
-_SHARES = 1000**3
 _BLOCK_BYTES = 1 << 25
-_TERMS_AT_ONCE = 1 << 12
+_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16384", "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 23)}
 
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[[9, 10, 11, 12, 13, 32]] = True
+#: A term is a run of letters A-Z (lower-cased before) and characters beyond ASCII.
+_IS_OUTSIDE = np.ones(256, bool)
+_IS_OUTSIDE[[*range(97, 123), *range(128, 256)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Occurrences in one document of a source.  Documents are numbered from 0.  Of a source with
+#: ``least_docs`` or more, so many stand for all, with the numbers -1, -2, ...
+_ENTRY = np.dtype([("doc", "<i8"), ("source", "<i4"), ("n", "<i4")])
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Lower-cased (A-Z only) chunks of all texts in order, and the index of each one's text."""
+def _pieces(texts: pa.Array, apart: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Longest runs of bytes outside ``apart``, A-Z lower-cased, in order, with the index of each
+    one's text."""
     data, offsets = text_bytes(texts)
-    inside = ~_IS_BLANK[data]
+    data = _LOWER[data]
+    inside = ~apart[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = inside[edges]
     text = np.searchsorted(offsets, np.flatnonzero(begins), side="right") - 1
     at = np.append(np.flatnonzero(begins[inside]), inside.sum()).astype(np.int64)
-    chunks = pa.LargeStringArray.from_buffers(len(text), pa.py_buffer(at), pa.py_buffer(_LOWER[data[inside]]))
-    return chunks.dictionary_encode(), text
+    return pa.LargeStringArray.from_buffers(len(text), pa.py_buffer(at), pa.py_buffer(data[inside])).dictionary_encode(), text
 
 
-def _lists(starts: np.ndarray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of spans given by start and size, one span after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def _counted(texts: pa.Array, groups: np.ndarray, langs: np.ndarray, base: int, least_docs: int) -> pa.RecordBatch:
-    """One row for each language and chunk of a block of texts.
+def _firsts(*columns: np.ndarray) -> np.ndarray:
+    """Places at which a run of rows with equal values begins."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
 
-    Its lists hold the groups and documents that have the chunk, with its occurrences there.  If
-    ``least_docs`` documents of a group have it, they count together under the numbers -1, -2, ...
-    """
-    order = np.argsort(groups, kind="stable")
+
+def _capped(key: np.ndarray, source: np.ndarray, doc: np.ndarray, n: np.ndarray, least_docs: int) -> tuple[np.ndarray, ...]:
+    """Rows ordered by key, source and document, which are distinct; ``least_docs`` of them are left
+    where a key and source have as many or more, the first with the sum of all."""
+    first = _firsts(key, source)
+    docs = np.diff(np.append(first, len(key)))
+    place = np.arange(len(key)) - np.repeat(first, docs)
+    many = np.repeat(docs >= least_docs, docs)
+    total = np.add.reduceat(n, first) if len(first) else n
+    n = np.where(many, np.where(place == 0, np.repeat(total, docs), 0), n)
+    keep = ~many | (place < least_docs)
+    return key[keep], source[keep], np.where(many, -1 - place, doc)[keep], n[keep]
+
+
+def _packed(entries: np.ndarray, starts: np.ndarray) -> pa.Array:
+    at = np.append(starts, len(entries)).astype(np.int64) * _ENTRY.itemsize
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(entries.tobytes())]).cast(pa.binary())
+
+
+def _entries(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All entries of a packed column, and the index of each row's first one."""
+    data, offsets = text_bytes(column)
+    return np.frombuffer(data.tobytes(), _ENTRY), offsets // _ENTRY.itemsize
+
+
+def _counted(texts: pa.Array, sources: np.ndarray, langs: np.ndarray, base: int, least_docs: int) -> pa.RecordBatch:
+    """One row for each language and chunk of a block of texts; ``langs`` has each source's."""
+    order = np.argsort(sources, kind="stable")
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    chunks, text = _chunks(texts)
+    chunks, text = _pieces(texts, _IS_BLANK)
     seen, n = np.unique(chunks.indices.to_numpy().astype(np.int64) * len(order) + rank[text], return_counts=True)
     chunk, doc = np.divmod(seen, len(order))
-    doc = order[doc]
-    group = groups[doc]
-    first = np.flatnonzero(np.diff(chunk, prepend=-1) | np.diff(group, prepend=-1))
-    docs = np.diff(np.append(first, len(chunk)))
-    place = np.arange(len(chunk)) - np.repeat(first, docs)
-    many = np.repeat(docs >= least_docs, docs)
-    if len(first):
-        n[first] = np.where(docs >= least_docs, np.add.reduceat(n, first), n[first])
-    n[many & (place > 0)] = 0
-    number = np.where(many, -1 - place, base + doc)
-    keep = ~many | (place < least_docs)
-    chunk, group, number, n = chunk[keep], group[keep], number[keep], n[keep]
-    lang = langs[group]
-    row = np.flatnonzero(np.diff(chunk, prepend=-1) | np.diff(lang, prepend=-1))
-    lists = [_lists(row, pa.array(c)) for c in (group.astype(np.int32), number, n.astype(np.int64))]
-    return pa.RecordBatch.from_arrays([pa.array(lang[row], pa.int32()), chunks.dictionary.take(pa.array(chunk[row])).cast(pa.string()), *lists], _CHUNKS)
+    chunk, source, doc, n = _capped(chunk, sources[order[doc]], base + order[doc], n, least_docs)
+    entries = np.empty(len(n), _ENTRY)
+    entries["doc"], entries["source"], entries["n"] = doc, source, n
+    row = _firsts(chunk, langs[source])
+    columns = [pa.array(langs[source[row]], pa.int32()), chunks.dictionary.take(pa.array(chunk[row])).cast(pa.string()), _packed(entries, row)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "found"])
 
 
-_CHUNKS = ["lang", "chunk", "groups", "docs", "counts"]
+def _with_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of terms for rows of chunks, which come ordered by chunk."""
+    for batch in batches:
+        chunks = batch.column(1).dictionary_encode()
+        terms, owner = _pieces(chunks.dictionary, _IS_OUTSIDE)
+        distinct = max(1, len(terms.dictionary))
+        seen, times = np.unique(owner * distinct + terms.indices.to_numpy(), return_counts=True)
+        owner, term = np.divmod(seen, distinct)
+        first = np.searchsorted(owner, np.arange(len(chunks.dictionary) + 1))
+        chunk = chunks.indices.to_numpy()
+        each = np.diff(first)[chunk]
+        row, which = np.repeat(np.arange(len(chunk)), each), _spans(first[chunk], each)
+        entries, at = _entries(batch.column(2))
+        sizes = np.diff(at)[row]
+        entries = entries[_spans(at[row], sizes)]
+        entries["n"] *= np.repeat(times[which], sizes).astype(np.int32)
+        columns = [batch.column(0).take(pa.array(row)), terms.dictionary.take(pa.array(term[which])).cast(pa.string()), _packed(entries, np.cumsum(sizes) - sizes)]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "found"])
+
+
+def _kept(batches: Iterable[pa.RecordBatch], least_docs: int) -> Iterator[pa.RecordBatch]:
+    """One row for each term that enough documents have; rows come ordered by language and term.
+    The last term of a batch may go on in the next one: its counts wait, capped like all others."""
+    waiting = None
+    for batch in batches:
+        lang, terms = batch.column(0).to_numpy(), batch.column(1).dictionary_encode()
+        entries, at = _entries(batch.column(2))
+        code = terms.indices.to_numpy()
+        first = _firsts(lang, code)
+        run = np.repeat(np.cumsum(np.isin(np.arange(len(lang)), first)) - 1, np.diff(at))
+        names = list(zip(lang[first].tolist(), terms.dictionary.take(pa.array(code[first])).to_pylist()))
+        source, doc, n = entries["source"], entries["doc"], entries["n"].astype(np.int64)
+        if waiting:
+            name, *held = waiting
+            if name != names[0]:
+                names, run = [name, *names], run + 1
+            run = np.concatenate([np.zeros(len(held[0]), np.int64), run])
+            source, doc, n = (np.concatenate(x) for x in zip(held, (source, doc, n)))
+        order = np.lexsort((doc, source, run))
+        run, source, doc, n = run[order], source[order], doc[order], n[order]
+        same = _firsts(run, source, doc)
+        run, source, doc, n = _capped(run[same], source[same], doc[same], np.add.reduceat(n, same), least_docs)
+        end = np.searchsorted(run, len(names) - 1)
+        waiting = (names[-1], source[end:], doc[end:], n[end:])
+        yield from _enough(names[:-1], run[:end], source[:end], n[:end], least_docs)
+    if waiting:
+        name, source, _, n = waiting
+        yield from _enough([name], np.zeros(len(n), np.int64), source, n, least_docs)
+
+
+def _enough(names: list[tuple], run: np.ndarray, source: np.ndarray, n: np.ndarray, least_docs: int) -> Iterator[pa.RecordBatch]:
+    enough = np.bincount(run, minlength=len(names)) >= least_docs
+    if not enough.any():
+        return
+    run, source, n = (c[enough[run]] for c in (run, source, n))
+    first = _firsts(run, source)
+    n, run, source = np.add.reduceat(n, first), run[first], source[first]
+    row = _firsts(run)
+    lists = [pa.ListArray.from_arrays(pa.array(np.append(row, len(run)), pa.int32()), pa.array(c)) for c in (source.astype(np.int32), n)]
+    lang, term = zip(*(names[i] for i in run[row]))
+    yield pa.RecordBatch.from_arrays([pa.array(lang, pa.int32()), pa.array(term), pa.array(np.add.reduceat(n, row)), *lists], _TERMS)
+
+
+_TERMS = ["lang", "term", "total", "sources", "counts"]
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -100,6 +186,19 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+@contextmanager
+def _large_batches(spark: SparkSession) -> Iterator[None]:
+    """Arrow batches of many narrow rows, bounded by their size."""
+    before = {key: spark.conf.get(key, None) for key in _BATCH}
+    for key, value in _BATCH.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """``1 + floor(10**9 * counts / totals)`` for counts up to their totals, by long division in
     steps of a thousand, which 64 bits hold."""
@@ -160,41 +259,32 @@ def audit_sources(docs: DataFrame, text_col: str, lang_col: str, source_col: str
     def count(batches):
         base = TaskContext.get().partitionId() << 40
         for table in _blocks(batches):
-            groups = np.array([number[x] for x in zip(table["lang"].to_pylist(), table["source"].to_pylist())])
+            sources = np.array([number[x] for x in zip(table["lang"].to_pylist(), table["source"].to_pylist())])
             texts = table["text"].cast(pa.large_string()).combine_chunks()
-            yield _counted(texts, groups, langs, base, least_docs)
+            yield _counted(texts, sources, langs, base, least_docs)
             base += len(texts)
 
-    schema = "lang int, chunk string, groups array<int>, docs array<long>, counts array<long>"
-    counted = stored(named.mapInArrow(count, schema), "source-chunks")
-
-    found = F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)))
-    terms = counted.select("chunk").distinct().select("chunk", found.alias("term")).groupBy("chunk", "term").agg(F.count("*").alias("times"))
-    joined = counted.join(terms, "chunk").repartition("lang", "term")
-    # One shuffle serves all that follows: the steps group by the same columns and more.
-    by_doc = joined.select("lang", "term", "times", F.explode(F.arrays_zip("groups", "docs", "counts")).alias("x"))
-    by_doc = by_doc.groupBy("lang", "term", F.col("x.groups").alias("group"), F.col("x.docs").alias("doc")).agg(F.sum(F.col("x.counts") * F.col("times")).alias("n"))
-    by_group = by_doc.groupBy("lang", "term", "group").agg(F.count("*").alias("docs"), F.sum("n").alias("n"))
-    by_term = by_group.groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.sum("n").alias("total"), F.collect_list("group").alias("groups"), F.collect_list("n").alias("counts")
-    )
-    kept = stored(by_term.where(F.col("docs") >= least_docs).drop("docs"), "source-terms")
+    by_chunk = named.mapInArrow(count, "lang int, chunk string, found binary").repartition("chunk").sortWithinPartitions("chunk")
+    by_term = by_chunk.mapInArrow(_with_terms, "lang int, term string, found binary").repartition("lang", "term").sortWithinPartitions("lang", "term")
+    with _large_batches(spark):
+        kept = by_term.mapInArrow(lambda batches: _kept(batches, least_docs), "lang int, term string, total long, sources array<int>, counts array<long>")
+        kept = stored(kept, "source-terms")
 
     sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("total")).collect()
     distinct, in_lang = np.zeros(len(all_langs), np.int64), np.zeros(len(all_langs), np.int64)
     for r in sizes:
         distinct[r["lang"]], in_lang[r["lang"]] = r["terms"], r["total"]
     in_group = np.zeros(len(names), np.int64)
-    for r in kept.select(F.explode(F.arrays_zip("groups", "counts")).alias("x")).groupBy("x.groups").agg(F.sum("x.counts").alias("n")).collect():
-        in_group[r["groups"]] = r["n"]
+    for r in kept.select(F.explode(F.arrays_zip("sources", "counts")).alias("x")).groupBy("x.sources").agg(F.sum("x.counts").alias("n")).collect():
+        in_group[r["sources"]] = r["n"]
     in_lang, in_group = in_lang + distinct, in_group + distinct[langs]
 
     def pairs(batches):
         sums = {}
         for batch in batches:
             lang_of = batch.column("lang").to_numpy()
-            sizes = np.diff(batch.column("groups").offsets.to_numpy())
-            row, group = np.repeat(np.arange(len(sizes)), sizes), batch.column("groups").flatten().to_numpy()
+            sizes = np.diff(batch.column("sources").offsets.to_numpy())
+            row, group = np.repeat(np.arange(len(sizes)), sizes), batch.column("sources").flatten().to_numpy()
             n = batch.column("counts").flatten().to_numpy()
             for lang in np.unique(lang_of):
                 members = np.flatnonzero(langs == lang)
@@ -210,8 +300,8 @@ def audit_sources(docs: DataFrame, text_col: str, lang_col: str, source_col: str
 
     def more_used(batches):
         for batch in batches:
-            sizes = np.diff(batch.column("groups").offsets.to_numpy())
-            row, group = np.repeat(np.arange(len(sizes)), sizes), batch.column("groups").flatten().to_numpy().astype(np.int64)
+            sizes = np.diff(batch.column("sources").offsets.to_numpy())
+            row, group = np.repeat(np.arange(len(sizes)), sizes), batch.column("sources").flatten().to_numpy().astype(np.int64)
             p = shares(batch.column("counts").flatten().to_numpy() + 1, in_group[group])
             lang = batch.column("lang").to_numpy()[row]
             q = shares(batch.column("total").to_numpy()[row] + 1, in_lang[lang])

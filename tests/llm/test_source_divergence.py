@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from reviewlake.llm import source_divergence
-from reviewlake.llm.source_divergence import TERM, audit_sources
+from reviewlake.llm.source_divergence import audit_sources
+
+TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def expected(rows, least_docs, top):
@@ -40,9 +42,10 @@ def found(df, **options):
     return sorted(map(tuple, audit_sources(df, "text", "lang", "source", **options).collect()))
 
 
-@pytest.mark.parametrize("block", [1, 1 << 25])
-def test_matches_loops(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, rows_at_once", [(1, "3"), (1 << 25, "16384")])
+def test_matches_loops(spark, monkeypatch, block, rows_at_once):
     monkeypatch.setattr(source_divergence, "_BLOCK_BYTES", block)
+    monkeypatch.setitem(source_divergence._BATCH, "spark.sql.execution.arrow.maxRecordsPerBatch", rows_at_once)
     rnd = random.Random(2)
     words = ["the", "The,", "(the)", "a/b/a", "É", "é", "naïve", "x1y", "ſ", "K", " ", "12", "--", "\x85", "😀"] + [f"w{chr(97 + i)}." for i in range(26)]
     rows = []
