@@ -87,6 +87,6 @@ def seen(lists: DataFrame, bits: int, again: bool = False) -> np.ndarray:
     schema = "segment int, once binary, twice binary"
     parts = lists.mapInArrow(build, schema).repartition("segment").mapInArrow(merge, schema)
     out = np.zeros(bits // 8, np.uint8)
-    for row in parts.selectExpr("segment", "twice AS bits" if again else "once AS bits").toLocalIterator():
+    for row in parts.selectExpr("segment", "twice AS bits" if again else "once AS bits").collect():
         out[row.segment * _SEGMENT : (row.segment + 1) * _SEGMENT] = np.frombuffer(pa.decompress(bytes(row.bits), _SEGMENT, codec="zstd"), np.uint8)
     return out

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.llm import bloom
+from reviewlake.llm.linked import components
 from reviewlake.llm.signature_tree import candidates, signature, spanning_links
 from reviewlake.llm.sums import summed
 from reviewlake.llm.words import mix, shingle_hashes, words_of
-from reviewlake.operators.components import connected_components
 from reviewlake.session import cut_lineage, scratch_path
 
 SHINGLE_WORDS = 5
@@ -288,7 +288,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
     # Step 2.  Shingles with the same texts are one block; one with many texts is cut in parts,
     # and each pair of parts is compared.
     # Stored, so that Spark knows its size when it plans the join with all entries.
-    found = _stored(connected_components(links).select("node", F.col("component").alias("label")))
+    found = _stored(components(links).select("node", F.col("component").alias("label")))
     labelled = _stored(entries.drop("leader").join(found, "node", "left").withColumn("label", F.coalesce("label", "node")))
     same = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.min("node").alias("least"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y")]
     open_ = labelled.groupBy("shingle").agg(*same, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -297,14 +297,14 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
     members = cut_lineage(_by_block(members, lambda rows: _feasible(rows, percent), ["node", "label"]))
     # The same texts meet in many blocks.  Each is sent once, to all that it may be similar to.
     members = _close(members, signatures, percent)
-    meet = connected_components(members, "node", "root").withColumnRenamed("component", "meet")
+    meet = components(members, "node", "root").withColumnRenamed("component", "meet")
     members = cut_lineage(members.select("node", "label").distinct().join(meet, "node"))
     sizes = members.groupBy("meet").agg(F.count("*").alias("size"))
     members = _in_blocks(members, sizes, "meet").select("block", "node", "label")
     links = _linked(members, texts_of(members), percent)
 
     links = links.unionByName(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
-    groups = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = cut_lineage(groups.select("node", "component").join(least, "component").select("node", "component_id"))
     linked = rows.where("n > 0").join(named, "node")

@@ -249,7 +249,7 @@ def audit_sources(docs: DataFrame, text_col: str, lang_col: str, source_col: str
     """
     spark = docs.sparkSession
     named = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
-    names = sorted(tuple(r) for r in named.select("lang", "source").distinct().toLocalIterator())
+    names = sorted(tuple(r) for r in named.select("lang", "source").distinct().collect())
     if not names:
         return spark.createDataFrame([], "lang string, source string, part string, item string, value long, rank int")
     all_langs = sorted({lang for lang, _ in names})

@@ -114,7 +114,7 @@ def mix_sources(docs: DataFrame, id_col: str, sources: str, words: str, weigh, p
         F.col(id_col).alias("id"),
     )
     slots = cut_lineage(rows.groupBy("set", "slot").agg(F.sum("words").alias("words")))
-    supply = {tuple(r.set): r.words for r in slots.groupBy("set").agg(F.sum("words").alias("words")).toLocalIterator()}
+    supply = {tuple(r.set): r.words for r in slots.groupBy("set").agg(F.sum("words").alias("words")).collect()}
     edges = {s: list(s) for s in supply}
     sizes: dict = {}
     for s, n in supply.items():

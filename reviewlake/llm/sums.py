@@ -35,6 +35,6 @@ def summed(df: DataFrame, tally: Callable[[Iterable[pa.RecordBatch]], np.ndarray
     schema = "segment int, counts binary"
     parts = df.mapInArrow(lambda batches: _rows(tally(batches)), schema).repartition("segment").mapInArrow(merge, schema)
     out = np.zeros(size, np.int64)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():  # one job; toLocalIterator would start one for each partition
         out[row.segment * _SEGMENT : (row.segment + 1) * _SEGMENT] = np.frombuffer(pa.decompress(bytes(row.counts), _SEGMENT * 8, codec="zstd"), np.int64)
     return out
