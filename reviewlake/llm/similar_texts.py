@@ -250,7 +250,8 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int = P
             columns = [values[keep], node, n.astype(np.int32), (keep - offsets[row]).astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "n", "place"])
 
-    entries = firsts.mapInArrow(shared, "shingle long, node long, n int, place int").distinct()
+    # Dealt by shingle once, for the three steps that follow.
+    entries = firsts.mapInArrow(shared, "shingle long, node long, n int, place int").repartition("shingle").distinct()
     leaders = entries.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     entries = _stored(entries.join(leaders.select("shingle", "leader"), "shingle"))
 
