@@ -57,6 +57,27 @@ def video_comments(args) -> None:
     print(f"scraped {f[0]}, junk removed {f[1]}, saved {f[2]}; written: {wrote}")
 
 
+def video_list(args) -> None:
+    from reviewlake.plans import videos
+
+    spark = _spark()
+    listed = videos.read_list(spark, args.edited) if args.edited else read_table(spark, args.captures, "approved_videos")
+    searches = read_table(spark, args.captures, "video_search_captures")
+    videos.write_list(videos.updated_list(listed, searches, args.after_seq), f"{args.out}/video_list")
+
+
+def dataset(args) -> None:
+    from reviewlake.plans import datasets
+
+    datasets.preprocessed_dataset(_spark(), args.captures).write.mode("overwrite").partitionBy("split").parquet(f"{args.out}/dataset")
+
+
+def label_sheet(args) -> None:
+    from reviewlake.plans import datasets
+
+    csv_io.write_csv_with_bom(datasets.hand_label_sheet(_spark(), args.captures), f"{args.out}/label_sheet")
+
+
 def star_reviews(args) -> None:
     from reviewlake.plans import star_reviews as sr
 
@@ -125,6 +146,11 @@ def main(argv=None) -> None:
     c.add_argument("--approved", help="curated list as a headed CSV (default: the approved_videos table)")
     c.add_argument("--quota", type=int, default=200)
     c.add_argument("--min-words", type=int, default=5)
+    c = command("video-list", video_list)
+    c.add_argument("--edited", help="edited list as a headed CSV (default: the approved_videos table)")
+    c.add_argument("--after-seq", type=int, help="only searches captured later add videos")
+    command("dataset", dataset)
+    command("label-sheet", label_sheet)
     c = command("star-reviews", star_reviews)
     c.add_argument("--company")
     c.add_argument("--min-chars", type=int, default=100)

@@ -116,7 +116,10 @@ def valence_scores(spark: SparkSession, root: str) -> DataFrame:
 def polarity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Mean lexicon polarity and subjectivity of matched words per review."""
     lexicon, _ = _inputs(spark, root)
-    clean = cp.clean_corpus(spark, root)
+    return polarity_of(cp.clean_corpus(spark, root), lexicon)
+
+
+def polarity_of(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
     lex = small_side(
         lexicon.where(F.col("polarity").isNotNull()).select(
             F.col("term").alias("tok"), "polarity", "subjectivity"

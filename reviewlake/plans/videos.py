@@ -18,17 +18,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.functions import text as tx
 from reviewlake.operators.ordering import first_per_key, top_n_per_group
 from reviewlake.session import cut_lineage, tune
+from reviewlake.sources import csv as csv_io
 from reviewlake.sources import payloads as pl
 from reviewlake.sources.tables import read_table
 
 QUOTA = 200
 MIN_WORDS = 5
 SEARCH_HITS_PER_QUERY = 10
-WATCH_URL_PREFIX = "https://video.example.test/watch?v="
+WATCH_URL_PREFIX = "https://www.youtube.com/watch?v="
+#: Columns of the video list, and their headers in the file that is edited by hand.
+LIST_HEADERS = {"keep": "Keep?", "category": "Category", "video_id": "Video_ID", "title": "Title", "channel": "Channel", "url": "URL"}
 
 
 def _comment_text(snippet):
@@ -277,6 +281,39 @@ def video_candidates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def updated_list(listed: DataFrame, searches: DataFrame, after_seq: int | None = None) -> DataFrame:
+    """The hand-edited video list with a line for each video that a search found and it lacks.
+
+    Lines on the list stay as they are, apart from exact repeats.  New lines take their category,
+    title and channel from the video's first hit.  With ``after_seq``, only later captures add lines,
+    so that lines deleted by hand don't come back.
+    """
+    if after_seq is not None:
+        searches = searches.where(F.col("capture_seq") > after_seq)
+    first = first_per_key(search_hits(searches), ["video_id"], ["capture_seq", "rank"])
+    new = first.join(listed.select("video_id"), "video_id", "left_anti").select(
+        F.lit("YES").alias("keep"), F.col("query").alias("category"), "video_id", "title", "channel", tx.absolute_url(WATCH_URL_PREFIX, "video_id").alias("url")
+    )
+    return listed.select(*LIST_HEADERS).distinct().unionByName(new)
+
+
+def curated_list_update(spark: SparkSession, root: str) -> DataFrame:
+    """The video list with the videos that searches found since."""
+    tune(spark)
+    return updated_list(read_table(spark, root, "approved_videos"), read_table(spark, root, "video_search_captures"))
+
+
+def write_list(listed: DataFrame, path: str) -> None:
+    """Export the list as a headed CSV to be edited by hand."""
+    csv_io.write_csv(listed.select(*(F.col(c).alias(h) for c, h in LIST_HEADERS.items())), path, skip_empty=False)
+
+
+def read_list(spark: SparkSession, path: str) -> DataFrame:
+    """An edited export, with the columns of the table ``approved_videos``."""
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in LIST_HEADERS.values()])
+    return csv_io.read_csv(spark, path, schema).toDF(*LIST_HEADERS)
+
+
 def video_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per video with saved comments: count, likes and publication time range."""
     c = video_comments(spark, root).withColumn("at", tx.iso_instant(F.col("date")))

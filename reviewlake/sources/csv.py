@@ -30,6 +30,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("nullValue", "\0")  # what a missing value is read as; by default "" is taken for one too
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
