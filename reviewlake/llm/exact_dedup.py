@@ -32,8 +32,9 @@ class DigestIndex:
 
         ``keep_id`` is the id the index holds for the text.  Of equal texts that are new, the
         one with the most characters stays, then that with the smallest id, null last, then
-        any one of the rows that repeat an id.  ``group_size`` counts the equal rows of this
-        batch.  Columns of ``docs`` other than the two named are not read.
+        any one of the rows that repeat an id.  ``kept`` says whether the row is the document that
+        the index holds, so a batch that is added again, after a failure too, gives the same
+        result.  ``group_size`` counts the equal rows of this batch.  Columns of ``docs`` other than the two named are not read.
         """
         text = F.coalesce(F.col(text_col), F.lit(""))
         rows = cut_lineage(
@@ -46,12 +47,22 @@ class DigestIndex:
         )
         order = F.struct((-F.col("length")).alias("shorter"), F.col("id").isNull().alias("no_id"), "id", "row")
         groups = cut_lineage(rows.groupBy("digest").agg(F.min(order).alias("best"), F.count("*").alias("group_size")))
-        batch = uuid.uuid4().hex
-        new = groups.select(
-            "digest", F.col("best.id").alias("keep_id"), F.col("best.row").alias("keep_row"), F.lit(batch).alias("batch")
+        best = groups.select("digest", F.col("best.id").alias("keep_id"))
+        if not self.spark.catalog.tableExists(self.table):
+            self._append(best.limit(0))
+        self._append(cut_lineage(best.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")))
+        # A written copy: a digest that many rows share can then be split in the last join.
+        held = cut_lineage(groups.join(self.spark.table(self.table).hint("merge"), "digest"))
+        is_best = F.col("row") == F.col("best.row")
+        return rows.join(held, "digest").select(
+            "id",
+            "keep_id",
+            "group_size",
+            (F.col("id").eqNullSafe(F.col("keep_id")) & (is_best | ~F.col("best.id").eqNullSafe(F.col("keep_id")))).alias("kept"),
+            F.lower(F.hex("digest")).alias("digest"),
         )
-        if self.spark.catalog.tableExists(self.table):
-            new = cut_lineage(new.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti"))
+
+    def _append(self, new: DataFrame) -> None:
         (
             new.repartition(self.buckets, "digest")
             .write.bucketBy(self.buckets, "digest")
@@ -59,15 +70,6 @@ class DigestIndex:
             .mode("append")
             .saveAsTable(self.table)
         )
-        # A written copy: a digest that many rows share can then be split in the last join.
-        held = cut_lineage(groups.select("digest", "group_size").join(self.spark.table(self.table).hint("merge"), "digest"))
-        return rows.join(held, "digest").select(
-            "id",
-            "keep_id",
-            "group_size",
-            ((F.col("batch") == batch) & (F.col("keep_row") == F.col("row"))).alias("kept"),
-            F.lower(F.hex("digest")).alias("digest"),
-        )
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")

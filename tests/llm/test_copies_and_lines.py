@@ -40,7 +40,10 @@ def test_index_remembers_earlier_batches(spark):
         second = spark.createDataFrame([(1, "o n e, longer"), (2, "on e"), (3, "three")], "doc_id long, text string")
         assert {(r.id, r.keep_id, r.kept) for r in index.add(first, "doc_id", "text").collect()} == {(5, 5, True), (6, 6, True)}
         assert {(r.id, r.keep_id, r.kept) for r in index.add(second, "doc_id", "text").collect()} == {(1, 1, True), (2, 5, False), (3, 3, True)}
-        index.add(second, "doc_id", "text").collect()
+        again = index.add(second, "doc_id", "text").collect()  # as after a failure
+        assert {(r.id, r.keep_id, r.kept) for r in again} == {(1, 1, True), (2, 5, False), (3, 3, True)}
+        longer = spark.createDataFrame([(5, "one"), (7, "o n e")], "doc_id long, text string")
+        assert {(r.id, r.keep_id, r.kept) for r in index.add(longer, "doc_id", "text").collect()} == {(5, 5, True), (7, 5, False)}
         assert spark.table(index.table).count() == 4
     finally:
         index.drop()
