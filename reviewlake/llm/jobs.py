@@ -97,7 +97,8 @@ def text_words(text: str):
 def good_labels(spark: SparkSession, root: str) -> DataFrame:
     """Labelled ids; good are those of good quality that are not toxic."""
     toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    return _table(spark, root, "labels").select(F.col("doc_id").alias("id"), ((F.col("quality") == 1) & ~toxic).alias("good"))
+    good = (F.col("quality") == 1) & ~toxic
+    return _table(spark, root, "labels").select(F.col("doc_id").alias("id"), good.alias("good"), toxic.alias("toxic"))
 
 
 def quality_selection(spark: SparkSession, root: str) -> DataFrame:

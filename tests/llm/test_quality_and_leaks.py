@@ -38,6 +38,32 @@ def test_long_good_texts_without_a_label_are_drawn(spark):
         assert len(drawn & held_out) >= 0.95 * len(held_out)
 
 
+def test_toxic_texts_without_a_label_are_not_drawn(spark):
+    """Words of abuse (made up here) among thousands that are well written are enough."""
+    rnd = random.Random(6)
+    word = lambda: f"w{int(rnd.paretovariate(0.6)) % 50_000}"
+    abuse = [f"slur{k}" for k in range(8)]
+    toxic = lambda i: i % 5 == 0
+
+    def text(i):
+        words = [word() for _ in range(3000 if i % 4 == 0 else 120)]
+        if toxic(i):
+            for slur in rnd.sample(abuse, 5):
+                words[rnd.randrange(len(words))] = slur.upper()
+        elif i % 50 == 1:
+            words[7] = "slur1"  # one such word may stand in a clean text, as a quotation
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(900)] + [(900, None), (901, "")], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, not toxic(i), toxic(i) or None) for i in range(450)] + [(3, True, None)], "id int, good boolean, toxic boolean")
+    keys, least, _ = resample(docs, "doc_id", "text", labels)
+    drawn = {r.id for r in keys.collect() if r.key >= least}
+    held_out = set(range(450, 900))
+    assert sum(map(toxic, drawn & held_out)) <= 2
+    clean = {i for i in held_out if not toxic(i)}
+    assert len(drawn & clean) >= 0.95 * len(clean)
+
+
 def test_toxic_texts_are_not_good(spark, tmp_path):
     rows = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 0, 1), (5, 1, None), (6, None, 1), (7, None, 0)]
     spark.createDataFrame(rows, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
