@@ -9,8 +9,12 @@ base forms through the ``lemmas`` table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.functions import text as tx
 from reviewlake.session import small_side, tune
@@ -19,10 +23,11 @@ from reviewlake.sources.tables import LOOKUP_MAX_ROWS, read_table
 # Placeholder values that the sources write for a missing author, title or company.
 SENTINELS = ["N/A", "Anonymous", "Null", "[deleted]", ""]
 
-CORPUS_COLUMNS = [
-    "review_id", "source", "company", "author", "job_title", "created_at", "rating",
-    "engagement", "text",
-]
+CORPUS_SCHEMA = (
+    "review_id string, source string, company string, author string, job_title string, "
+    "created_at timestamp, rating double, engagement bigint, text string"
+)
+CORPUS_COLUMNS = [c.split()[0] for c in CORPUS_SCHEMA.split(", ")]
 CLEAN_COLUMNS = [
     "review_id", "source", "company", "created_at", "rating", "engagement", "clean_text",
 ]
@@ -42,6 +47,7 @@ def thread_part(items: DataFrame) -> DataFrame:
     return items.select(
         F.concat(F.lit("thread:"), F.col("item_id")).alias("review_id"),
         F.lit("thread").alias("source"),
+        F.col("post_id").alias("grp"),
         F.lit(None).cast("string").alias("company"),
         F.when(comment, F.col("comment_author")).otherwise(F.col("author")).alias("author"),
         F.lit(None).cast("string").alias("job_title"),
@@ -60,6 +66,7 @@ def video_part(comments: DataFrame) -> DataFrame:
     return comments.select(
         _id(F.lit("video"), "video_id", "page_no", "pos").alias("review_id"),
         F.lit("video").alias("source"),
+        F.col("video_id").alias("grp"),
         F.lit(None).cast("string").alias("company"),
         "author",
         F.lit(None).cast("string").alias("job_title"),
@@ -74,6 +81,7 @@ def pros_cons_part(reviews: DataFrame) -> DataFrame:
     return reviews.select(
         _id(F.lit("pros_cons"), "company", "page_no", "pos").alias("review_id"),
         F.lit("pros_cons").alias("source"),
+        F.col("company").alias("grp"),
         "company",
         F.lit(None).cast("string").alias("author"),
         "job_title",
@@ -88,6 +96,7 @@ def star_part(reviews: DataFrame) -> DataFrame:
     return reviews.select(
         _id(F.lit("star"), "company", "capture_seq", "pos").alias("review_id"),
         F.lit("star").alias("source"),
+        F.col("company").alias("grp"),
         "company",
         F.lit(None).cast("string").alias("author"),
         F.col("job_position").alias("job_title"),
@@ -103,6 +112,7 @@ def answer_part(answers: DataFrame) -> DataFrame:
     return answers.select(
         _id(F.lit("answer"), "Company", "capture_seq", "pos").alias("review_id"),
         F.lit("answer").alias("source"),
+        F.col("Company").alias("grp"),
         F.col("Company").alias("company"),
         F.col("Name").alias("author"),
         F.col("Position").alias("job_title"),
@@ -113,8 +123,8 @@ def answer_part(answers: DataFrame) -> DataFrame:
     )
 
 
-def finish(unified: DataFrame) -> DataFrame:
-    """Sentinel strings to NULL and the corpus column types."""
+def finish(unified: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Sentinel strings to NULL and the corpus column types, and the columns in ``keep``."""
     return unified.select(
         "review_id",
         "source",
@@ -125,6 +135,7 @@ def finish(unified: DataFrame) -> DataFrame:
         "rating",
         F.col("engagement").cast("bigint").alias("engagement"),
         "text",
+        *keep,
     )
 
 
@@ -133,24 +144,37 @@ REVIEW_SOURCES = [
 ]
 
 
-def source_part(table: str, captures: DataFrame, approved: DataFrame | None = None) -> DataFrame:
+#: What a new capture of each table can change the reviews of: duplicates, caps and quotas never
+#: cross these groups.
+GROUPS = {
+    "thread_captures": "post_id",
+    "video_comment_pages": "video_id",
+    "pros_cons_pages": "company",
+    "star_review_pages": "company",
+    "answer_pages": "company",
+}
+
+
+def source_part(table: str, captures: DataFrame, approved: DataFrame | None = None, keep: list[str] = ()) -> DataFrame:
     """Corpus rows contributed by one capture table (thread captures may also be
-    given as already flattened thread rows)."""
+    given as already flattened thread rows).  With ``keep=["grp"]`` they carry their group."""
     from reviewlake.plans import answers, pros_cons, star_reviews, threads, videos
     from reviewlake.sources import threads as th
 
     if table == "thread_captures":
         rows = captures if "type" in captures.columns else th.thread_rows_from(th.walk_captures(captures))
-        return finish(thread_part(threads.upsert_from_rows(rows)))
-    if table == "video_comment_pages":
-        return finish(video_part(videos.collect_comments(captures, approved)))
-    if table == "pros_cons_pages":
-        return finish(pros_cons_part(pros_cons.extract_reviews(captures)))
-    if table == "star_review_pages":
-        return finish(star_part(star_reviews.extract_reviews(captures)))
-    if table == "answer_pages":
-        return finish(answer_part(answers.extract_answers(captures)))
-    raise ValueError(table)
+        part = thread_part(threads.upsert_from_rows(rows))
+    elif table == "video_comment_pages":
+        part = video_part(videos.collect_comments(captures, approved))
+    elif table == "pros_cons_pages":
+        part = pros_cons_part(pros_cons.extract_reviews(captures))
+    elif table == "star_review_pages":
+        part = star_part(star_reviews.extract_reviews(captures))
+    elif table == "answer_pages":
+        part = answer_part(answers.extract_answers(captures))
+    else:
+        raise ValueError(table)
+    return finish(part, keep)
 
 
 def corpus_from(tables: dict) -> DataFrame:
@@ -207,11 +231,44 @@ def review_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tokens_of(clean_corpus(spark, root), read_table(spark, root, "lemmas"))
 
 
-def upsert_corpus(spark: SparkSession, table: str, tables: dict) -> dict:
-    """Merge the corpus over the given captures into the keyed table at ``table``
-    (by ``review_id``); returns inserted / updated / deleted counts."""
+def changed_reviews(table: str, arrivals: DataFrame, landed: str, approved: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Land new captures of ``table`` at ``landed``; returns the groups that they belong to and all
+    reviews of these groups, each with its group."""
     from reviewlake.session import cut_lineage
-    from reviewlake.sources.versioned import merge_by_key
+    from reviewlake.sources import grouped
+    from reviewlake.sources import threads as th
+
+    if table == "thread_captures":  # a thread's id is only known once its page is read
+        arrivals = cut_lineage(th.thread_rows_from(th.walk_captures(arrivals)))
+    groups, history = grouped.add_captures(arrivals, landed, GROUPS[table], buckets)
+    return groups, source_part(table, history, approved, keep=["grp"])
+
+
+def update_corpus(spark: SparkSession, path: str, captures: dict[str, DataFrame], approved: DataFrame, buckets: int = 256) -> dict[str, list[int]]:
+    """Merge new captures, keyed by table name, into the corpus kept at ``path``.
+
+    Only threads, videos and companies with new captures are extracted again, and only buckets in
+    which their reviews change are written.  A run over captures that were merged before changes
+    nothing, so a failed run is simply repeated.  ``buckets`` is the number that new tables get.  Returns the
+    buckets written for each table.
+    """
+    from reviewlake.sources import grouped
 
     tune(spark)
-    return merge_by_key(spark, table, cut_lineage(corpus_from(tables)), ["review_id"])
+
+    def merge(table):
+        groups, reviews = changed_reviews(table, captures[table], f"{path}/landed/{table}", approved, buckets)
+        return grouped.replace_groups(reviews, f"{path}/reviews/{table}", groups, buckets)
+
+    # The tables don't depend on each other, so the small jobs of one fill the gaps of the next.
+    with ThreadPoolExecutor(max(1, len(captures))) as pool:
+        return dict(zip(captures, pool.map(merge, captures)))
+
+
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """The corpus that :func:`update_corpus` keeps at ``path``."""
+    from reviewlake.sources import grouped
+
+    schema = T.StructType.fromDDL(CORPUS_SCHEMA)
+    parts = [grouped.current(spark, f"{path}/reviews/{table}", schema) for table in REVIEW_SOURCES]
+    return reduce(DataFrame.unionByName, parts).select(*CORPUS_COLUMNS)

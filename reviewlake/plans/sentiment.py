@@ -145,13 +145,13 @@ def rating_label(rating):
     return F.when(rating >= 4, "positive").when(rating <= 2, "negative").when(rating.isNotNull(), "neutral")
 
 
-def labelled_of(corpus: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+def labelled_of(corpus: DataFrame, lexicon: DataFrame, modifiers: DataFrame, more: list[str] = ()) -> DataFrame:
     """Clean corpus rows with their compound score, label and rating label.
 
-    Carries ``job_title`` and ``author`` from the corpus for the reports.
+    Carries ``job_title``, ``author`` and the columns in ``more`` from the corpus.
     """
-    keep = ["source", "company", "created_at", "rating", "engagement", "job_title", "author", "clean_text"]
-    clean = cp.clean_of(corpus, keep=["job_title", "author"])
+    keep = ["source", "company", "created_at", "rating", "engagement", "job_title", "author", "clean_text", *more]
+    clean = cp.clean_of(corpus, keep=["job_title", "author", *more])
     v = valence_of(clean, lexicon, modifiers, keep=keep)
     return v.withColumn("label", label(F.col("compound"))).withColumn(
         "rating_label", rating_label(F.col("rating"))

@@ -12,9 +12,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from reviewlake.functions import text as tx
-from reviewlake.session import tune
+from reviewlake.session import cut_lineage, tune
+from reviewlake.sources import grouped
 from reviewlake.sources import threads as th
-from reviewlake.sources.tables import read_table
+from reviewlake.sources.tables import SCHEMAS, read_table
 
 
 def walked(spark: SparkSession, root: str) -> DataFrame:
@@ -156,24 +157,6 @@ def _items(rows: DataFrame) -> DataFrame:
     return rows.withColumn("item_id", item)
 
 
-def upsert_of(items: DataFrame, seen: DataFrame) -> DataFrame:
-    """Latest row per (type, item_id): largest capture_seq, then smallest pos.
-
-    ``items`` has the item columns plus ``pos``; ``seen`` has distinct
-    ``(type, item_id, capture_seq)`` pairs.
-    """
-    value_cols = [c for c in UPSERT_COLUMNS if c not in ("type", "item_id")] + ["pos"]
-    latest = items.groupBy("type", "item_id").agg(
-        F.max_by(
-            F.struct(*value_cols), F.struct(F.col("capture_seq"), -F.col("pos"))
-        ).alias("_r")
-    )
-    counts = seen.groupBy("type", "item_id").agg(F.count(F.lit(1)).alias("captures_seen"))
-    return latest.join(counts, ["type", "item_id"]).select(
-        "type", "item_id", *[f"_r.{c}" for c in value_cols], "captures_seen"
-    )
-
-
 def upsert_from_rows(rows: DataFrame) -> DataFrame:
     """Latest row per (type, item_id) over flattened thread rows, in one aggregation."""
     value_cols = [c for c in UPSERT_COLUMNS if c not in ("type", "item_id")]
@@ -189,25 +172,24 @@ def thread_upsert(spark: SparkSession, root: str) -> DataFrame:
     return upsert_from_rows(thread_rows(spark, root))
 
 
-def merge_thread_items(spark: SparkSession, table: str, increment_rows: DataFrame) -> int:
-    """Merge flattened rows of new captures into the keyed item table at ``table``.
+def merge_thread_items(spark: SparkSession, path: str, captures: DataFrame, buckets: int = grouped.BUCKETS) -> list[int]:
+    """Merge new thread captures into the items kept at ``path``, one row per post and per comment.
 
-    The table keeps, per (type, item_id), the winning row and the set of
-    captures seen (in a companion ``<table>_seen`` table), so replays, reruns
-    and any increment order give the same result.  Returns the new version.
+    Only threads with new captures are worked on; captures merged before change nothing.  Returns
+    the buckets written; :func:`thread_items` reads the table.
     """
-    from reviewlake.sources import versioned
-
-    items = _items(increment_rows).select(*UPSERT_COLUMNS, "pos")
-    seen = items.select("type", "item_id", "capture_seq").distinct()
-    old_items = versioned.read_current(spark, table)
-    old_seen = versioned.read_current(spark, table + "_seen")
-    if old_items is not None:
-        items = items.unionByName(old_items.select(*UPSERT_COLUMNS, "pos"))
-        seen = seen.unionByName(old_seen).distinct()
-    merged = upsert_of(items, seen)
-    versioned.write_next(seen, table + "_seen")
-    return versioned.write_next(merged, table)
+    tune(spark)
+    rows = cut_lineage(th.thread_rows_from(th.walk_captures(captures)))
+    groups, history = grouped.add_captures(rows, f"{path}/landed", "post_id", buckets)
+    items = upsert_from_rows(history)
+    return grouped.replace_groups(items.withColumn("grp", F.col("post_id")), f"{path}/items", groups, buckets)
+
+
+def thread_items(spark: SparkSession, path: str) -> DataFrame:
+    """The items that :func:`merge_thread_items` keeps at ``path``."""
+    no_captures = spark.createDataFrame([], SCHEMAS["thread_captures"])
+    like = upsert_from_rows(th.thread_rows_from(th.walk_captures(no_captures)))
+    return grouped.current(spark, f"{path}/items", like.schema).select(*like.columns)
 
 
 # Reference SQL (DuckDB dialect) over the raw capture table, for tests.
