@@ -122,6 +122,25 @@ def pros_cons_reviews(args) -> None:
     print(f"appended {reviews.count()} reviews; written: {wrote}")
 
 
+def update_corpus(args) -> None:
+    from reviewlake.plans import corpus
+
+    spark = _spark()
+    captures = {table: read_table(spark, args.captures, table) for table in corpus.REVIEW_SOURCES}
+    approved = read_table(spark, args.captures, "approved_videos")
+    for table, buckets in corpus.update_corpus(spark, f"{args.out}/corpus", captures, approved, args.buckets).items():
+        print(f"{table}: {len(buckets)} buckets written")
+
+
+def merge_threads(args) -> None:
+    from reviewlake.plans import threads
+
+    spark = _spark()
+    captures = read_table(spark, args.captures, "thread_captures")
+    buckets = threads.merge_thread_items(spark, f"{args.out}/threads", captures, args.buckets)
+    print(f"thread_captures: {len(buckets)} buckets written")
+
+
 def score(args) -> None:
     from reviewlake.plans import models
 
@@ -162,6 +181,8 @@ def main(argv=None) -> None:
     c.add_argument("--company")
     c.add_argument("--min-words", type=int, default=15)
     c.add_argument("--target", type=int, default=5000)
+    for name, fn in [("update-corpus", update_corpus), ("merge-threads", merge_threads)]:
+        command(name, fn).add_argument("--buckets", type=int, default=256, help="folders that a new table is dealt to")
     c = command("score", score)
     c.add_argument("--model", required=True, help="folder of a saved naive Bayes model")
     args = p.parse_args(argv)

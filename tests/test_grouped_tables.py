@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from reviewlake import cli
 from reviewlake.plans import threads
-from reviewlake.plans.corpus import read_corpus, update_corpus
+from reviewlake.plans.corpus import read_corpus, review_corpus, update_corpus
 from reviewlake.sources import grouped
 from reviewlake.sources.tables import SCHEMAS
 from reviewlake.streaming import jobs
@@ -16,6 +17,10 @@ from reviewlake.streaming.batches import capture_stream, read_all
 ROWS = "grp string, n int"
 
 
+def rows_of(df):
+    return sorted(map(repr, df.collect()))
+
+
 def put(spark, path, rows, groups):
     return grouped.replace_groups(spark.createDataFrame(rows, ROWS), path, spark.createDataFrame([(g,) for g in groups], "grp string"), buckets=4)
 
@@ -70,6 +75,15 @@ def test_thread_items_and_corpus_follow_new_captures(spark):
     assert texts["thread:b"] == "comment b of capture 4" and texts["thread:a"] == "comment a of capture 1" and len(texts) == 6
 
 
+def test_commands_merge_new_captures(spark, odd, capsys):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for command, path in [("merge-threads", "threads"), ("update-corpus", "corpus")]:
+        cli.main([command, "--captures", odd, "--out", out, "--buckets", "2"])
+    assert "thread_captures: 2 buckets written" in capsys.readouterr().out
+    assert threads.thread_items(spark, f"{out}/threads").count() == threads.thread_upsert(spark, odd).count()
+    assert rows_of(read_corpus(spark, f"{out}/corpus")) == rows_of(review_corpus(spark, odd))
+
+
 def test_late_captures_keep_their_rows(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Minutes of capture per arrival; the failed capture moves the watermark too.
