@@ -81,3 +81,12 @@ def test_random_pages_match_plain_walk(spark):
     assert got == exp_rows
     funnel = {r.video_id: (r.scraped, r.junk_removed, r.saved) for r in videos.funnel_of(df, appr, quota=7, min_words=3).collect()}
     assert funnel == exp_funnel
+
+
+def test_payloads_are_not_broadcast(spark, capsys):
+    pages = spark.createDataFrame([(1, "{}")], "capture_seq long, payload string")
+    plan = spark.createDataFrame([(1, "v", 1, 0, 0, False)], "capture_seq long, video_id string, page_no int, n_items int, need int, is_stop boolean")
+    capsys.readouterr()
+    videos.taken_comments(pages, plan).explain()
+    shown = capsys.readouterr().out
+    assert "ShuffledHashJoin" in shown and "Broadcast" not in shown
