@@ -3,6 +3,7 @@ import pytest
 from reviewlake.plans import corpus as cp
 from reviewlake.plans import models
 from reviewlake.plans import sentiment as st
+from reviewlake.plans import videos
 from reviewlake.sources.pages import star_cards
 from reviewlake.sources.tables import SCHEMAS
 
@@ -57,3 +58,18 @@ def test_pages_of_one_file_are_read_by_many_tasks(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["star_review_pages"]).coalesce(1).write.parquet(str(tmp_path / "pages"))
     pages = spark.read.schema(SCHEMAS["star_review_pages"]).parquet(str(tmp_path / "pages"))
     assert star_cards(pages).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_each_text_is_cleaned_once(spark, capsys):
+    corpus = spark.createDataFrame([("a", "<b>Fine</b>  here"), ("b", "[deleted]"), ("c", None), ("d", " <br> ")], "review_id string, text string")
+    corpus = corpus.selectExpr("*", *[f"null AS {c}" for c in cp.CORPUS_COLUMNS if c not in corpus.columns])
+    clean = cp.clean_of(corpus).select("review_id", "clean_text")
+    assert [tuple(r) for r in clean.collect()] == [("a", "fine here")]
+    assert plan_of(clean, capsys).count("https?://") == 1
+
+
+def test_payloads_are_read_once_for_their_comments(spark, capsys):
+    pages = spark.createDataFrame([], SCHEMAS["video_comment_pages"])
+    plan = spark.createDataFrame([], "capture_seq long, video_id string, page_no int, n_items int, need long, is_stop boolean")
+    comments = videos.comments_of(videos.taken_comments(pages, plan)).select("full_text")
+    assert plan_of(comments, capsys).count("from_json") == 1

@@ -85,3 +85,15 @@ def test_clean_text_is_idempotent(spark, s):
 def test_tokens_strip_edge_punctuation(spark):
     got = one(spark, tx.tokens, "(great!) job, 'really' ... ok")
     assert got == ["great", "job", "really", "ok"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="ab \t\n\x1c\x85\xa0 ​é.", max_size=20), min_size=40, max_size=40))
+def test_words_and_whitespace_match_python(spark, texts):
+    c = F.col("v")
+    row = spark.createDataFrame([(t,) for t in texts], "v string").select("v", tx.collapse_ws(c).alias("one"), tx.has_words(c, 3).alias("three"))
+    for r in row.collect():
+        assert r.one == " ".join(r.v.split())
+        assert r.three == (len(r.v.split()) >= 3)
+    assert one(spark, lambda v: tx.has_words(v, 1), None) is False
+    assert one(spark, lambda v: tx.has_words(v, 0), None) is True
