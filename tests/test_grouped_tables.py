@@ -1,6 +1,7 @@
 """Tables updated group by group: files of untouched buckets stay, reruns change nothing; captures out of order."""
 
 import glob
+import os
 import tempfile
 from datetime import datetime, timedelta
 
@@ -95,3 +96,14 @@ def test_late_captures_keep_their_rows(spark):
     rows = [(r.capture_seq, r.pos, r.late) for r in read_all(spark, f"{base}/rows").collect()]
     assert sorted(rows) == [(1, 0, True), (1, 1, True), (2, 0, False), (2, 1, False), (3, 0, True), (5, 0, False), (5, 1, False)]
     assert [(r.capture_seq, r.reason) for r in read_all(spark, f"{base}/failed").collect()] == [(9, "http")]
+
+
+def test_new_captures_are_kept_compressed_while_they_are_merged(spark, tmp_path, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr("reviewlake.session.shared_dir", lambda spark: folder)
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    size = lambda: sum(os.path.getsize(f) for d in (folder, checkpoints) for f in glob.glob(f"{d}/**", recursive=True) if os.path.isfile(f))
+    before, page = size(), "made-up page " * 100_000
+    pages = spark.createDataFrame([(i, f"v{i}", page) for i in range(4)], "capture_seq long, video_id string, payload string")
+    grouped.add_captures(pages, str(tmp_path / "landed"), "video_id", buckets=4)
+    assert size() - before < len(page)
