@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlake.llm import source_divergence
@@ -59,3 +61,13 @@ def test_matches_loops(spark, monkeypatch, block, rows_at_once):
 
 def test_no_texts(spark):
     assert found(spark.createDataFrame([], "text string, lang string, source string")) == []
+
+
+def test_counts_from_many_texts_go_on_as_one_row():
+    texts, sources, langs = pa.array(["The, b", "the b", "b"], pa.large_string()), np.array([0, 0, 2]), np.array([0, 0, 1])
+    counted = [source_divergence._counted(texts, sources, 3 * i, 3) for i in range(10)]
+    chunks = pa.Table.from_batches(counted).sort_by("chunk").combine_chunks()
+    rows = [r for batch in source_divergence._with_terms(chunks.to_batches(), langs, 3) for r in batch.to_pylist()]
+    assert sorted((r["lang"], r["term"]) for r in rows) == [(0, "b"), (0, "the"), (0, "the"), (1, "b")]
+    found = [np.frombuffer(r["found"], source_divergence._MERGED) for r in rows]
+    assert sorted((len(f), f["n"].sum()) for f in found) == [(3, 10), (3, 10), (3, 10), (3, 20)]
