@@ -59,6 +59,10 @@ def test_valid_json_is_one_value_of_any_form(spark, payload, valid):
     assert spark.createDataFrame([(payload,)], "payload string").select(payloads.parses(F.col("payload"))).first()[0] == valid
 
 
+def test_not_a_number_is_valid(spark):
+    assert spark.createDataFrame([('{"likes": NaN}',)], "payload string").select(payloads.parses(F.col("payload"))).first()[0]
+
+
 def test_replies_5000_levels_deep():
     node, end = '{"kind": "t1", "data": {"id": "c%d", "replies": {"data": {"children": [', "]}}}}"
     comments = "".join(node % i for i in range(5000)) + end * 5000

@@ -90,3 +90,11 @@ def test_payloads_are_not_broadcast(spark, capsys):
     videos.taken_comments(pages, plan).explain()
     shown = capsys.readouterr().out
     assert "ShuffledHashJoin" in shown and "Broadcast" not in shown
+
+
+def test_only_texts_are_read_to_count_comments(spark, capsys):
+    pages = spark.createDataFrame([("v", 1, 1, 200, "{}")], "video_id string, page_no int, capture_seq long, status int, payload string")
+    capsys.readouterr()
+    videos.page_summaries(pages).explain("extended")
+    plan = capsys.readouterr().out
+    assert "textDisplay" in plan and "authorDisplayName" not in plan.split("== Optimized")[1]
