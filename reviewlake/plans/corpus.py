corpus_upsert: a page is parsed once, when it arrives

Symptom: Each merge parsed all earlier pages of the companies and videos it touched again, and computed the rows it wrote a second time to see which buckets they were in.
Evidence: On 0.01 GB corpus_upsert read 348,675 rows, shuffled 134 MB and took 9966 task seconds a GB; the run over 0.09 GB was stopped for its driver memory.
Fix: The corpus keeps cards, answers and comment counts of a page instead of parsing it at each merge; written buckets are seen from their files. A corpus or label table kept by an earlier version has to be built anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2190 -> 1474 s, shuffle 14.71 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 6.61 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 8590 -> 5449 s, shuffle 94.29 -> 67.36 GB, spill 0.00 -> 0.00 GB, read 60.96 -> 39.56 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 181 -> 247 MB; with hot keys, at 1 GB of input CPU 2022 -> 1276 s, shuffle 14.09 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 5.96 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -10,7 +10,7 @@ base forms through the ``lemmas`` table.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -156,23 +156,40 @@ GROUPS = {
 }
 
 
-def source_part(table: str, captures: DataFrame, approved: DataFrame | None = None, keep: list[str] = ()) -> DataFrame:
-    """Corpus rows contributed by one capture table (thread captures may also be
-    given as already flattened thread rows).  With ``keep=["grp"]`` they carry their group."""
-    from reviewlake.plans import answers, pros_cons, star_reviews, threads, videos
+def read_captures(table: str, captures: DataFrame) -> DataFrame:
+    """What one capture tells without the others: thread rows, review cards, answers, or comment pages
+    with their numbers of comments.  Pages are parsed here, so tables that grow keep the result."""
+    from reviewlake.plans import answers, pros_cons, star_reviews, videos
     from reviewlake.sources import threads as th
 
     if table == "thread_captures":
-        rows = captures if "type" in captures.columns else th.thread_rows_from(th.walk_captures(captures))
-        part = thread_part(threads.upsert_from_rows(rows))
+        return th.thread_rows_from(th.walk_captures(captures))
+    if table == "video_comment_pages":
+        return videos.page_summaries(captures, keep=["payload"])
+    if table == "pros_cons_pages":
+        return pros_cons.page_cards(captures)
+    if table == "star_review_pages":
+        return star_reviews.cards_of(captures)
+    if table == "answer_pages":
+        return answers.answers_of(captures)
+    raise ValueError(table)
+
+
+def source_part(table: str, captures: DataFrame, approved: DataFrame | None = None, keep: list[str] = (), read: bool = False) -> DataFrame:
+    """Corpus rows contributed by one capture table, or with ``read`` by what :func:`read_captures` has
+    made of it.  With ``keep=["grp"]`` they carry their group."""
+    from reviewlake.plans import answers, pros_cons, star_reviews, threads, videos
+
+    if table == "thread_captures":
+        part = thread_part(threads.upsert_from_rows(captures if read else read_captures(table, captures)))
     elif table == "video_comment_pages":
-        part = video_part(videos.collect_comments(captures, approved))
+        part = video_part((videos.comments_from if read else videos.collect_comments)(captures, approved))
     elif table == "pros_cons_pages":
-        part = pros_cons_part(pros_cons.extract_reviews(captures))
+        part = pros_cons_part((pros_cons.reviews_of if read else pros_cons.extract_reviews)(captures))
     elif table == "star_review_pages":
-        part = star_part(star_reviews.extract_reviews(captures))
+        part = star_part((star_reviews.reviews_of if read else star_reviews.extract_reviews)(captures))
     elif table == "answer_pages":
-        part = answer_part(answers.extract_answers(captures))
+        part = answer_part((answers.rows_of if read else answers.extract_answers)(captures))
     else:
         raise ValueError(table)
     return finish(part, keep)
@@ -256,16 +273,16 @@ def review_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changed_reviews(table: str, arrivals: DataFrame, landed: str, approved: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Land new captures of ``table`` at ``landed``; returns the groups that they belong to and all
-    reviews of these groups, each with its group."""
+    """Land what new captures of ``table`` tell at ``landed``; returns the groups that they belong to and
+    all reviews of these groups, each with its group."""
     from reviewlake.session import cut_lineage
     from reviewlake.sources import grouped
-    from reviewlake.sources import threads as th
 
     if table == "thread_captures":  # a thread's id is only known once its page is read
-        arrivals = cut_lineage(th.thread_rows_from(th.walk_captures(arrivals)))
-    groups, history = grouped.add_captures(arrivals, landed, GROUPS[table], buckets)
-    return groups, source_part(table, history, approved, keep=["grp"])
+        groups, history = grouped.add_captures(cut_lineage(read_captures(table, arrivals)), landed, GROUPS[table], buckets)
+    else:
+        groups, history = grouped.add_captures(arrivals, landed, GROUPS[table], buckets, read=partial(read_captures, table))
+    return groups, source_part(table, history, approved, keep=["grp"], read=True)
 
 
 def update_corpus(spark: SparkSession, path: str, captures: dict[str, DataFrame], approved: DataFrame, buckets: int = 256) -> dict[str, list[int]]:

@@ -39,8 +39,8 @@ def _comment_text(snippet):
     return F.coalesce(snippet["textDisplay"], F.lit("None"))
 
 
-def page_summaries(pages: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One narrow row per capture: usable flag, item count and valid-item count."""
+def page_summaries(pages: DataFrame, min_words: int = MIN_WORDS, keep: list[str] = ()) -> DataFrame:
+    """One narrow row per capture: usable flag, item count and valid-item count, and the columns in ``keep``."""
     parsed = pl.parse(F.col("payload"), pl.COMMENT_TEXTS)
     p = pages.select("video_id", "page_no", "capture_seq", "status", "payload", parsed.alias("j"))
     items = F.coalesce(F.col("j.items"), F.array())
@@ -56,6 +56,7 @@ def page_summaries(pages: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         ((F.col("status") == 200) & pl.parses(F.col("payload"))).alias("usable"),
         F.size(items).alias("n_items"),
         F.size(F.filter(items, is_valid)).alias("n_valid"),
+        *keep,
     )
 
 
@@ -154,6 +155,12 @@ def collect_comments(
     return comments_of(taken_comments(pages, plan, min_words))
 
 
+def comments_from(summaries: DataFrame, approved: DataFrame) -> DataFrame:
+    """:func:`collect_comments` over pages given as their summaries with ``payload``."""
+    plan = quota_plan(readable_pages(summaries, approved_ids(approved)))
+    return comments_of(taken_comments(summaries, plan))
+
+
 def video_comments(spark: SparkSession, root: str) -> DataFrame:
     """Up to 200 comments of at least five words per approved video, in page order."""
     tune(spark)

@@ -9,9 +9,9 @@ import pytest
 
 from reviewlake import cli
 from reviewlake.plans import threads
-from reviewlake.plans.corpus import read_corpus, review_corpus, update_corpus
+from reviewlake.plans.corpus import changed_reviews, read_corpus, review_corpus, source_part, update_corpus
 from reviewlake.sources import grouped
-from reviewlake.sources.tables import SCHEMAS
+from reviewlake.sources.tables import SCHEMAS, read_table
 from reviewlake.streaming import jobs
 from reviewlake.streaming.batches import capture_stream, read_all
 
@@ -107,3 +107,43 @@ def test_new_captures_are_kept_compressed_while_they_are_merged(spark, tmp_path,
     pages = spark.createDataFrame([(i, f"v{i}", page) for i in range(4)], "capture_seq long, video_id string, payload string")
     grouped.add_captures(pages, str(tmp_path / "landed"), "video_id", buckets=4)
     assert size() - before < len(page)
+
+
+def test_a_capture_is_read_once_when_it_is_new(spark, tmp_path):
+    """Captures in one arrival may repeat each other or have no group; captures known before are not read again."""
+    read = spark.sparkContext.accumulator(0)
+
+    def parsed(new):
+        def counted(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return new.mapInArrow(counted, new.schema)
+
+    rows = lambda part: spark.createDataFrame(part, "capture_seq long, company string, html string")
+    first, second = [(1, "a", "x"), (1, "a", "x"), (2, None, "y")], [(2, None, "y"), (3, "a", None)]
+    for part in (first, second, second):
+        groups, history = grouped.add_captures(rows(part), str(tmp_path / "landed"), "company", buckets=2, read=parsed)
+        assert sorted(r.grp for r in groups.collect()) == ["", "a"]
+    assert rows_of(history) == sorted(map(repr, rows([*first, (3, "a", None)]).collect()))
+    assert read.value == 4
+
+
+def test_reviews_come_from_parsed_pages(spark, odd, tmp_path):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    for table in ("star_review_pages", "pros_cons_pages", "answer_pages"):
+        pages = read_table(spark, odd, table)
+        _, reviews = changed_reviews(table, pages, str(tmp_path / table), None, buckets=2)
+        expected = source_part(table, pages)
+        assert "MapInPandas" in plan(expected) and "MapInPandas" not in plan(reviews)
+        assert rows_of(reviews.drop("grp")) == rows_of(expected)
+
+
+def test_comments_appear_once_their_video_is_approved(spark, odd, tmp_path):
+    """Pages may be merged before their video is on the list: merging them again adds its comments."""
+    approved, pages = read_table(spark, odd, "approved_videos"), {"video_comment_pages": read_table(spark, odd, "video_comment_pages")}
+    update_corpus(spark, str(tmp_path), pages, approved.limit(0), buckets=2)
+    assert read_corpus(spark, str(tmp_path)).isEmpty()
+    update_corpus(spark, str(tmp_path), pages, approved, buckets=2)
+    assert rows_of(read_corpus(spark, str(tmp_path))) == rows_of(source_part("video_comment_pages", pages["video_comment_pages"], approved)) != []
