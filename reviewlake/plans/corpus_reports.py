cross_source_duplicates: each text is shuffled once

Symptom: Finding copied reviews shuffled far more than it read.
Evidence: Counting distinct companies and (source, company) pairs copied each text several times through two shuffles; over 0.09 GB cross_source_duplicates shuffled 453 MB and used 0.46 GB of disk.
Fix: The (source, company) pairs of a text are collected in one aggregation, which is combined before its only shuffle; a text has no more pairs than there are companies in each source.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 935 -> 819 s, shuffle 4.84 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3700 -> 3260 s, shuffle 28.77 -> 14.39 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 9.09 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 1 GB of input CPU 826 -> 822 s, shuffle 3.96 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -91,15 +91,28 @@ def frequent_terms_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned texts found under two or more (source, company) pairs."""
-    rows = cp.clean_corpus(spark, root)
+    return repeated_texts(cp.clean_corpus(spark, root))
+
+
+def repeated_texts(rows: DataFrame) -> DataFrame:
+    """Texts of ``rows`` that more than one (source, company) pair has; no company counts as one.
+
+    The pairs of a text are collected, of which there are no more than companies: counting them as
+    distinct values would send each text through the shuffle several times.
+    """
     per = rows.groupBy("clean_text").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.array_sort(F.collect_set("source")).alias("sources"),
-        F.count_distinct("company").alias("companies"),
+        F.collect_set(F.struct("source", "company")).alias("pairs"),
         F.min("review_id").alias("first_review_id"),
-        F.count_distinct(F.struct("source", "company")).alias("_pairs"),
     )
-    return per.where(F.col("_pairs") >= 2).drop("_pairs")
+    companies = F.array_distinct(F.array_compact("pairs.company"))
+    return per.where(F.size("pairs") >= 2).select(
+        "clean_text",
+        "reviews",
+        F.array_sort(F.array_distinct("pairs.source")).alias("sources"),
+        F.size(companies).cast("bigint").alias("companies"),
+        "first_review_id",
+    )
 
 
 def duplicate_rate_per_source(spark: SparkSession, root: str) -> DataFrame:
