stream_valence_scoring: kept comment pages stay in place in a batch

Symptom: Each batch shuffled all kept comment pages, to find those of its videos and then those within the quota, and a first load wrote its labels to a copy and read that twice.
Evidence: Over 0.01 GB stream_valence_scoring read 276,618 rows, shuffled 71 MB and took 6286 task seconds a GB.
Fix: The lists of a batch's groups and chosen pages go to the pages while a count shows at most 100,000 rows; longer lists are shuffled as before. Labels with nothing to compare them with are written at once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2358 -> 1539 s, shuffle 10.07 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 6.18 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 8788 -> 6426 s, shuffle 66.73 -> 45.90 GB, spill 0.00 -> 0.00 GB, read 53.75 -> 37.02 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 1 GB of input CPU 2046 -> 1618 s, shuffle 9.97 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 6.15 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -25,7 +25,7 @@ from reviewlake.operators.ordering import first_per_key, top_n_per_group
 from reviewlake.session import cut_lineage, tune
 from reviewlake.sources import csv as csv_io
 from reviewlake.sources import payloads as pl
-from reviewlake.sources.tables import read_table
+from reviewlake.sources.tables import LOOKUP_MAX_ROWS, read_table
 
 QUOTA = 200
 MIN_WORDS = 5
@@ -106,11 +106,12 @@ def quota_plan(readable: DataFrame, quota: int = QUOTA) -> DataFrame:
     )
 
 
-def taken_comments(pages: DataFrame, plan: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per planned capture: the taken valid items and how many items were examined."""
+def taken_comments(pages: DataFrame, plan: DataFrame, min_words: int = MIN_WORDS, join: str = "shuffle_hash") -> DataFrame:
+    """Per planned capture: the taken valid items and how many items were examined.  ``join`` is the
+    way in which ``plan`` meets the pages."""
     # Payloads unpack to many times their file size, so they must not be broadcast.
     planned = plan.select("capture_seq", "video_id", "page_no", "n_items", "need", "is_stop")
-    joined = pages.select("capture_seq", "payload").join(planned.hint("shuffle_hash"), "capture_seq")
+    joined = pages.select("capture_seq", "payload").join(planned.hint(join), "capture_seq")
     items = F.coalesce(pl.parse(F.col("payload"), pl.COMMENT_PAGE)["items"], F.array())
     indexed = F.transform(
         items,
@@ -156,9 +157,13 @@ def collect_comments(
 
 
 def comments_from(summaries: DataFrame, approved: DataFrame) -> DataFrame:
-    """:func:`collect_comments` over pages given as their summaries with ``payload``."""
-    plan = quota_plan(readable_pages(summaries, approved_ids(approved)))
-    return comments_of(taken_comments(summaries, plan))
+    """:func:`collect_comments` over pages given as their summaries with ``payload``.
+
+    An update has the pages of a few videos: while the chosen ones are few, the pages are not
+    shuffled to be picked."""
+    plan = cut_lineage(quota_plan(readable_pages(summaries, approved_ids(approved))))
+    few = plan.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS
+    return comments_of(taken_comments(summaries, plan, join="broadcast" if few else "shuffle_hash"))
 
 
 def video_comments(spark: SparkSession, root: str) -> DataFrame:

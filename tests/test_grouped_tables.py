@@ -147,3 +147,24 @@ def test_comments_appear_once_their_video_is_approved(spark, odd, tmp_path):
     assert read_corpus(spark, str(tmp_path)).isEmpty()
     update_corpus(spark, str(tmp_path), pages, approved, buckets=2)
     assert rows_of(read_corpus(spark, str(tmp_path))) == rows_of(source_part("video_comment_pages", pages["video_comment_pages"], approved)) != []
+
+
+def test_a_first_load_is_written_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouped, "stored", lambda *_: pytest.fail("rows are copied though there is nothing to compare them with"))
+    assert put(spark, str(tmp_path), [], ["a", None]) == []
+    rows = [("a", 1), ("a", 1), (None, 2)]
+    written = put(spark, str(tmp_path), rows, ["a", None])
+    table = grouped.current(spark, str(tmp_path), spark.createDataFrame([], ROWS).schema)
+    assert sorted((r.grp, r.n, r.bucket in written) for r in table.collect()) == [("", 2, True), ("a", 1, True), ("a", 1, True)]
+
+
+def test_comment_pages_stay_in_place_while_few_are_chosen(spark, odd, tmp_path, monkeypatch):
+    approved, pages = read_table(spark, odd, "approved_videos"), read_table(spark, odd, "video_comment_pages")
+    expected, shuffled = rows_of(source_part("video_comment_pages", pages, approved)), []
+    for most in (100_000, 0):
+        monkeypatch.setattr("reviewlake.plans.videos.LOOKUP_MAX_ROWS", most)
+        monkeypatch.setattr(grouped, "LOOKUP_MAX_ROWS", most)
+        _, reviews = changed_reviews("video_comment_pages", pages, str(tmp_path), approved, buckets=2)
+        shuffled.append("Exchange hashpartitioning(capture_seq" in reviews._jdf.queryExecution().executedPlan().toString())
+        assert rows_of(reviews.drop("grp")) == expected
+    assert shuffled == [False, True]
